@@ -7,12 +7,15 @@ they wrote, read back, so the caller never recomputes the whole chain.
 """
 
 import logging
+from datetime import date, datetime
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lifevalue.functions.ids import sanitize_id
-from lifevalue.operators import cleaning, cohorts, encoding, features, quality, value
+from lifevalue.operators import (cleaning, clustering, cohorts, encoding, features, fitting, matching,
+                                 quality, value)
 from lifevalue.plans import pipelines
 from lifevalue.sources import io
 from lifevalue.sources.schemas import PREPARED_ORDERS
@@ -344,3 +347,135 @@ def churn_by_first_category(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("ChurnProb").alias("avg_churn_prob"),
         F.avg("Total_CLV_20yr").alias("avg_clv_20yr"))
 
+
+
+# ---------------------------------------------------------------- fitting
+
+def purchase_log_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    return fitting.purchase_log_likelihood(_warehouse_summary(spark, folder))
+
+
+def fit_purchase_model(spark: SparkSession, folder: str) -> DataFrame:
+    return fitting.fitted_parameters(_warehouse_summary(spark, folder))
+
+
+def clv_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """The value job: validate, summarise, fit, score, tier, export headed CSV."""
+    wo = _t(spark, folder, "warehouse_orders")
+    v = F.col("order_value")
+    quality.validate_table(wo.where((v > 0) & ~F.isnan(v)))
+    summary = value.customer_summary(value.purchase_log(wo)).checkpoint()
+    params, _, info = fitting.fit_purchase_model(summary)
+    pipelines.log_params(params)
+    segments = value.value_segments(value.lifetime_value(summary, params))
+    out = run_dir(spark, "clv_segments")
+    io.write_csv(segments, out)
+    return io.read_csv(spark, out, segments.schema)
+
+
+def publish_segments(spark: SparkSession, folder: str, run_date: date = date(2024, 7, 1),
+                     jdbc_url: "str | None" = None) -> DataFrame:
+    """Start-parameter segments loaded into the run date's table, read back from it."""
+    segments = clv_segments_at_start(spark, folder)
+    base = None if jdbc_url is not None else run_dir(spark, "published")
+    location = io.publish_segments(segments, run_date, base=base, jdbc_url=jdbc_url)
+    return io.read_segment_table(spark, location, jdbc_url)
+
+
+# ---------------------------------------------------------------- look-alikes
+
+PCA_COMPONENTS = 100
+WARD_COMPONENTS = 50
+
+
+def lookalike_inputs(spark: SparkSession, folder: str, k: int = PCA_COMPONENTS):
+    """Clean orders, the encoded matrix split by cohort and projected on the early cohort's
+    principal components: ``(clean, early_proj, established_proj)``."""
+    staged = _t(spark, folder, "staged_orders")
+    clean_path = run_dir(spark, "clean_orders")
+    io.write_parquet(pipelines.clean_orders(staged, _t(spark, folder, "enterprise_txns")), clean_path)
+    clean = spark.read.schema(PREPARED_ORDERS).parquet(clean_path)
+    feats = pipelines.customer_feature_table(_t(spark, folder, "member_profiles"), staged,
+                                             _t(spark, folder, "order_lines"), clean)
+    feat_path = run_dir(spark, "customer_features")
+    io.write_parquet(feats, feat_path)
+    matrix = encoding.feature_matrix(spark.read.parquet(feat_path)).checkpoint()
+    early_ids = pipelines.early_customer_ids(staged)
+    early = matrix.join(early_ids, "customer_id", "left_semi")
+    established = matrix.join(early_ids, "customer_id", "left_anti")
+    e_proj, r_proj, k_used = matching.pca_project(early, established, k)
+    log.info("projected on %d principal components", k_used)
+    return clean, e_proj.checkpoint(), r_proj.checkpoint()
+
+
+def pca_project(spark: SparkSession, folder: str) -> DataFrame:
+    _, e, r = lookalike_inputs(spark, folder)
+    both = e.withColumn("cohort", F.lit("early")).unionByName(r.withColumn("cohort", F.lit("established")))
+    return both.select("customer_id", "cohort", vector_to_array("features").alias("components"))
+
+
+def lookalike_matches(spark: SparkSession, folder: str):
+    clean, e, r = lookalike_inputs(spark, folder)
+    return clean, matching.nearest_established(e, r)
+
+
+def lookalike_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean orders plus each new customer's borrowed look-alike history."""
+    clean, matches = lookalike_matches(spark, folder)
+    return matching.augment_orders(clean, matching.borrow_history(clean, matches))
+
+
+def end_to_end_clv(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean, match, borrow, then fit and score the value model on the augmented orders."""
+    augmented = lookalike_orders(spark, folder)
+    aug_path = run_dir(spark, "augmented_orders")
+    io.write_parquet(augmented, aug_path)
+    events = value.orders_purchase_log(spark.read.parquet(aug_path))
+    summary = value.customer_summary(events).checkpoint()
+    params, _, _ = fitting.fit_purchase_model(summary)
+    pipelines.log_params(params)
+    return value.value_segments(value.lifetime_value(summary, params))
+
+
+def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    _, e, r = lookalike_inputs(spark, folder)
+    return clustering.kmeans_clusters(e, r)
+
+
+def ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    _, _, r = lookalike_inputs(spark, folder, WARD_COMPONENTS)
+    return clustering.ward_clusters(r)
+
+
+def _ward_labels(spark, folder):
+    _, e, r = lookalike_inputs(spark, folder, WARD_COMPONENTS)
+    labelled = r.join(clustering.ward_clusters(r), "customer_id").checkpoint()
+    return clustering.assign_clusters(e, labelled), labelled
+
+
+def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return _ward_labels(spark, folder)[0]
+
+
+def cluster_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """New customers with their k-means cluster and the number of established partners in it."""
+    labels = kmeans_clusters(spark, folder).checkpoint()
+    return clustering.cluster_pairs(labels.where(F.col("cohort") == "early"),
+                                    labels.where(F.col("cohort") == "established"))
+
+
+def _export_pairs(spark, pairs, method):
+    base = run_dir(spark, "matches")
+    folder = io.export_matches(pairs, base, method, datetime.now())
+    return io.read_csv(spark, folder, pairs.schema)
+
+
+def kmeans_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """k-means look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
+    return _export_pairs(spark, cluster_pairs(spark, folder), "minibatchkmeans")
+
+
+def ward_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Ward look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
+    early, labelled = _ward_labels(spark, folder)
+    return _export_pairs(spark, clustering.cluster_pairs(early, labelled), "ward")

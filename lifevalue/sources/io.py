@@ -53,16 +53,18 @@ def segment_table_name(run_date: date, prefix: str = "Customer_Segment_") -> str
     return f"{prefix}{run_date.strftime('%Y-%m-%d')}"
 
 
-def publish_segments(segments: DataFrame, run_date: date, jdbc_url: "str | None" = None,
-                     properties: "dict | None" = None, prefix: str = "Customer_Segment_") -> str:
+def publish_segments(segments: DataFrame, run_date: date, base: "str | None" = None,
+                     jdbc_url: "str | None" = None, properties: "dict | None" = None,
+                     prefix: str = "Customer_Segment_") -> str:
     """Load segments into the table of ``run_date``, creating it or replacing its rows.
 
     ``Total_CLV_20yr`` is published as ``Total_CLV`` and ``CustomerID`` stays
     text.  With ``jdbc_url`` the table lives in that database: an existing
-    table is truncated (keeping its definition and grants), a missing one is
-    created.  Without it the table is a table of the session catalog, created
-    if missing and then overwritten with ``INSERT OVERWRITE``.  Tables of other
-    dates are never touched.  Returns the table name.
+    table is truncated (keeping its definition and grants) and a missing one
+    is created.  Otherwise the table is a Parquet table folder
+    ``<base>/Customer_Segment_<YYYY-MM-DD>`` (``base`` defaults to the
+    session's warehouse folder), replaced on a rerun of the same date.  Tables
+    of other dates are never touched.  Returns the table's location.
     """
     name = segment_table_name(run_date, prefix)
     rows = segments.withColumnRenamed("Total_CLV_20yr", "Total_CLV").select(
@@ -74,9 +76,15 @@ def publish_segments(segments: DataFrame, run_date: date, jdbc_url: "str | None"
                  "CLV_Segment VARCHAR(255)")
          .jdbc(jdbc_url, f'"{name}"', properties=properties or {}))
         return name
-    spark = segments.sparkSession
-    quoted = f"`{name}`"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quoted} (CustomerID STRING, FirstPurchase DATE, "
-              f"ChurnProb DOUBLE, Total_CLV DOUBLE, CLV_Segment STRING) USING parquet")
-    rows.write.insertInto(quoted, overwrite=True)
-    return name
+    if base is None:
+        base = segments.sparkSession.conf.get("spark.sql.warehouse.dir")
+    location = f"{base.rstrip('/')}/{name}"
+    rows.write.mode("overwrite").parquet(location)
+    return location
+
+
+def read_segment_table(spark: SparkSession, location: str, jdbc_url: "str | None" = None,
+                       properties: "dict | None" = None) -> DataFrame:
+    if jdbc_url is not None:
+        return spark.read.jdbc(jdbc_url, f'"{location}"', properties=properties or {})
+    return spark.read.parquet(location)
