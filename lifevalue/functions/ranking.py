@@ -95,34 +95,44 @@ def exact_quantiles(df: DataFrame, col: str, probs, rel_error: float = 1e-4) ->
     return exact_quantiles_by_column(df, [col], probs, rel_error)[col]
 
 
-def dense_codes(df: DataFrame, col: str, out: str = "code", sample_size: int = 512) -> DataFrame:
-    """Map each distinct non-null value of ``col`` to its 0-based rank in ascending order.
+def range_bucket(df: DataFrame, col: str, sample_size: int = 512):
+    """An expression numbering ascending, contiguous value ranges of ``col``.
 
-    Returns a DataFrame ``(col, out)`` with one row per distinct value.  The
-    distinct values are cut into ranges at splitters drawn from a bounded
-    sample; each range is numbered by its own window, so no task holds more
-    than one range.
+    Splitters come from a bounded sample of the distinct values, so each
+    range holds about ``1 / sample_size`` of them.  Returns
+    ``(expression, number_of_ranges)``.
     """
     distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
     total = distinct.count()
     if total == 0:
-        return distinct.withColumn(out, F.lit(None).cast("int"))
+        return F.lit(0), 1
     fraction = min(1.0, 4.0 * sample_size / total)
-    sample = [r[0] for r in distinct.sample(fraction=fraction, seed=7).limit(4 * sample_size).collect()]
-    sample = sorted(set(sample))
+    sample = sorted({r[0] for r in distinct.sample(fraction=fraction, seed=7).limit(4 * sample_size).collect()})
     step = max(1, len(sample) // sample_size)
     splitters = sample[step::step] if len(sample) > 1 else []
-    if splitters:
-        arr = F.array(*[F.lit(s) for s in splitters])
-        rng = F.size(F.filter(arr, lambda s: s <= F.col(col)))
-    else:
-        rng = F.lit(0)
-    ranged = distinct.withColumn("_range", rng)
+    if not splitters:
+        return F.lit(0), 1
+    arr = F.array(*[F.lit(s) for s in splitters])
+    return F.size(F.filter(arr, lambda s: s <= F.col(col))), len(splitters) + 1
+
+
+def dense_codes(df: DataFrame, col: str, out: str = "code", sample_size: int = 512) -> DataFrame:
+    """Map each distinct non-null value of ``col`` to its 0-based rank in ascending order.
+
+    Returns a DataFrame ``(col, out)`` with one row per distinct value.  The
+    distinct values are cut into ranges (``range_bucket``); each range is
+    numbered by its own window and offset by the sizes of the ranges before it.
+    """
+    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
+    bucket, _ = range_bucket(df, col, sample_size)
+    ranged = distinct.withColumn("_range", bucket)
     counts = ranged.groupBy("_range").count().collect()
     offsets, acc = {}, 0
     for r in sorted(counts, key=lambda r: r["_range"]):
         offsets[r["_range"]] = acc
         acc += r["count"]
+    if not offsets:
+        return distinct.withColumn(out, F.lit(None).cast("int"))
     offset_col = F.element_at(
         F.create_map(*[x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))]), F.col("_range"))
     w = Window.partitionBy("_range").orderBy(col)

@@ -21,6 +21,7 @@ from lifevalue.sources import io
 from lifevalue.sources.schemas import PREPARED_ORDERS
 from lifevalue.sources.storage import run_dir, shared_dir
 from lifevalue.sources.tables import read_table
+from lifevalue.streaming import jobs as stream_jobs
 
 log = logging.getLogger("lifevalue")
 
@@ -479,3 +480,31 @@ def ward_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Ward look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
     early, labelled = _ward_labels(spark, folder)
     return _export_pairs(spark, clustering.cluster_pairs(early, labelled), "ward")
+
+
+# ---------------------------------------------------------------- streaming
+
+def _stream_dirs(spark, job):
+    base = run_dir(spark, job)
+    return f"{base}/table", f"{base}/checkpoint"
+
+
+def stream_prepared_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged orders ingested as a stream: one row per order id, repeats and re-deliveries dropped."""
+    out, ckpt = _stream_dirs(spark, "stream_prepared_orders")
+    stream_jobs.run_prepared_orders(spark, folder, out, ckpt, pattern="staged_orders.parquet")
+    return stream_jobs.read_prepared_orders(spark, out)
+
+
+def stream_new_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """New customers kept current as staged orders load."""
+    out, ckpt = _stream_dirs(spark, "stream_new_customers")
+    stream_jobs.run_new_customers(spark, folder, out, ckpt, pattern="staged_orders.parquet")
+    return stream_jobs.read_new_customers(spark, out)
+
+
+def stream_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer model summaries kept current as warehouse orders arrive."""
+    out, ckpt = _stream_dirs(spark, "stream_customer_summary")
+    stream_jobs.run_customer_summary(spark, folder, out, ckpt, pattern="warehouse_orders.parquet")
+    return stream_jobs.read_customer_summary(spark, out)
