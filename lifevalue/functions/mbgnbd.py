@@ -12,6 +12,8 @@ executors' generated code; Spark SQL has no log-gamma, and none is needed
 because ``x`` is an integer and the gamma ratios become finite sums.
 """
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -106,3 +108,60 @@ def horizon_label(years: float) -> str:
     if not float(months).is_integer():
         raise ValueError("fractional horizons must be whole months")
     return f"{int(months):02d}mo"
+
+
+def expected_orders_numpy(x, t_x, T, t, r, alpha, a, b, max_terms: int = MAX_SERIES_TERMS):
+    """The same positive series as ``expected_orders``, vectorised over NumPy arrays.
+
+    Rows are processed longest series first, so step ``n`` touches only the
+    rows that still need terms.
+    """
+    x = np.asarray(x, float)
+    t_x, T, t = np.asarray(t_x, float), np.asarray(T, float), np.asarray(t, float)
+    out = np.zeros(len(x))
+    live = t > 0
+    if not live.any():
+        return out
+    idx = np.nonzero(live)[0]
+    xs, txs, Ts, ts = x[idx], t_x[idx], T[idx], t[idx]
+    rx = r + xs
+    z = ts / (alpha + Ts + ts)
+    mu = rx * ts / (alpha + Ts)
+    n_terms = np.ceil(mu + 12.0 * np.sqrt(mu / (1.0 - z)) + 30.0 / (1.0 - z)).astype(np.int64)
+    if n_terms.max() > max_terms:
+        raise ValueError("expected orders: series needs too many terms")
+    order = np.argsort(-n_terms, kind="stable")
+    xs, rx, z, n_terms = xs[order], rx[order], z[order], n_terms[order]
+    lnp = rx * np.log1p(-z)
+    w = np.ones(len(xs))
+    s = np.zeros(len(xs))
+    tot = np.zeros(len(xs))
+    active = len(xs)
+    for n in range(1, int(n_terms[0]) + 1):
+        while active > 0 and n_terms[active - 1] < n:
+            active -= 1
+        k = slice(0, active)
+        lnp[k] += np.log(z[k] * (rx[k] + n - 1.0) / n)
+        s[k] += w[k]
+        w[k] *= (b + xs[k] + n) / (a + b + xs[k] + n)
+        tot[k] += np.exp(lnp[k]) * s[k]
+    d = np.log(a / (b + xs)) + rx * (np.log(alpha + Ts[order]) - np.log(alpha + txs[order]))
+    alive = np.exp(-(np.maximum(d, 0.0) + np.log1p(np.exp(-np.abs(d)))))
+    vals = alive * tot
+    vals[~np.isfinite(vals)] = 0.0
+    res = np.empty(len(xs))
+    res[order] = vals
+    out[idx] = res
+    return out
+
+
+def expected_orders_vectorized(x, t_x, T, t, r, alpha, a, b) -> Column:
+    """``expected_orders`` as an Arrow-batched pandas UDF over ``expected_orders_numpy``."""
+    r, alpha, a, b = float(r), float(alpha), float(a), float(b)
+
+    @F.pandas_udf("double")
+    def series(xv: pd.Series, txv: pd.Series, Tv: pd.Series, tv: pd.Series) -> pd.Series:
+        return pd.Series(expected_orders_numpy(xv.to_numpy(float), txv.to_numpy(float), Tv.to_numpy(float),
+                                               tv.to_numpy(float), r, alpha, a, b))
+
+    return series(_c(x).cast("double"), _c(t_x).cast("double"), _c(T).cast("double"), _c(t).cast("double"))

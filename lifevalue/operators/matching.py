@@ -16,7 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA, StandardScaler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -107,14 +107,18 @@ def approx_nearest_established(early: DataFrame, established: DataFrame, id_col:
         return e.where(F.lit(False)).select(F.col("id").alias(MATCH_COLUMNS[0]),
                                             F.col("id").alias(MATCH_COLUMNS[1]))
     k = cells or max(1, min(4096, n_r // 1000))
-    rv = r.withColumn("features", F.col("v").cast("array<double>"))
-    from pyspark.ml.functions import array_to_vector
-    rv = rv.withColumn("features", array_to_vector("features"))
-    model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(rv)
-    assigned = model.transform(rv).select("id", "v", "cell")
+    if k >= 2:
+        rv = r.withColumn("features", array_to_vector(F.col("v")))
+        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(rv)
+        assigned = model.transform(rv).select("id", "v", F.col("cell").cast("int"))
+        all_centers = [np.asarray(c) for c in model.clusterCenters()]
+    else:
+        assigned = r.select("id", "v", F.lit(0).alias("cell"))
+        width = len(r.first()["v"])
+        all_centers = [np.zeros(width)]
     sizes = {row["cell"]: row["count"] for row in assigned.groupBy("cell").count().collect()}
-    centers = np.array([c for i, c in enumerate(model.clusterCenters()) if i in sizes])
-    cell_ids = np.array([i for i in range(len(model.clusterCenters())) if i in sizes])
+    centers = np.array([c for i, c in enumerate(all_centers) if i in sizes])
+    cell_ids = np.array([i for i in range(len(all_centers)) if i in sizes])
     nprobe = min(probes, len(cell_ids))
     subs = {c: max(1, math.ceil(n / cell_block)) for c, n in sizes.items()}
 
