@@ -222,3 +222,29 @@ def test_plans_use_no_row_python_udf(spark, small_dir):
         spark.read.parquet(f"{small_dir}/warehouse_orders.parquet")))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in summary_plan
     assert "SinglePartition" not in summary_plan
+
+
+def test_approx_stage_counts_within_bound(spark, small_dir):
+    from lifevalue.plans import jobs
+    exact = {r["stage_no"]: r for r in jobs.stage_counts(spark, small_dir).collect()}
+    approx = {r["stage_no"]: r for r in jobs.approx_stage_counts(spark, small_dir).collect()}
+    for k, e in exact.items():
+        a = approx[k]
+        assert (a["stage"], a["rows"]) == (e["stage"], e["rows"])
+        assert abs(a["customers"] - e["customers"]) <= 0.05 * e["customers"]
+
+
+def test_approx_value_segments_rank_bound(spark, small_dir):
+    from lifevalue.plans import jobs
+    exact = {r["CustomerID"]: r for r in jobs.value_segments(spark, small_dir).collect()}
+    approx = {r["CustomerID"]: r for r in jobs.approx_value_segments(spark, small_dir).collect()}
+    assert exact.keys() == approx.keys()
+    values = sorted(r["Total_CLV_20yr"] for r in exact.values())
+    n = len(values)
+    for k, e in exact.items():
+        assert approx[k]["Total_CLV_20yr"] == e["Total_CLV_20yr"]
+    for tier, p in (("Premium", 0.9), ("High Value", 0.7), ("Medium Value", 0.5)):
+        members = [r["Total_CLV_20yr"] for r in approx.values() if r["CLV_Segment"] == tier]
+        if members:
+            cut_rank = values.index(min(members))
+            assert abs(cut_rank - (n - 1) * p) <= 0.01 * n + 1
