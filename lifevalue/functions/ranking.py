@@ -116,24 +116,34 @@ def range_bucket(df: DataFrame, col: str, sample_size: int = 512):
     return F.size(F.filter(arr, lambda s: s <= F.col(col))), len(splitters) + 1
 
 
-def dense_codes(df: DataFrame, col: str, out: str = "code", sample_size: int = 512) -> DataFrame:
+def dense_codes(df: DataFrame, col: str, out: str = "code", sample_size: int = 512,
+                by: "str | None" = None) -> DataFrame:
     """Map each distinct non-null value of ``col`` to its 0-based rank in ascending order.
 
-    Returns a DataFrame ``(col, out)`` with one row per distinct value.  The
-    distinct values are cut into ranges (``range_bucket``); each range is
-    numbered by its own window and offset by the sizes of the ranges before it.
+    Returns ``(col, out)`` (``(by, col, out)`` with ``by``: ranks restart for
+    each value of ``by``).  The distinct values are cut into ranges
+    (``range_bucket``); each range is numbered by its own window and offset by
+    the sizes of the ranges before it.
     """
-    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    bucket, _ = range_bucket(df, col, sample_size)
+    keys = [by] if by else []
+    distinct = df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
+    bucket, _ = range_bucket(distinct, col, sample_size)
     ranged = distinct.withColumn("_range", bucket)
-    counts = ranged.groupBy("_range").count().collect()
-    offsets, acc = {}, 0
-    for r in sorted(counts, key=lambda r: r["_range"]):
-        offsets[r["_range"]] = acc
-        acc += r["count"]
-    if not offsets:
+    counts = ranged.groupBy(*keys, "_range").count().collect()
+    offsets = {}
+    for r in sorted(counts, key=lambda r: ((r[by],) if by else ()) + (r["_range"],)):
+        group = r[by] if by else None
+        start = offsets.get(("total", group), 0)
+        offsets[(group, r["_range"])] = start
+        offsets[("total", group)] = start + r["count"]
+    entries = [(g, k, o) for (g, k), o in offsets.items() if g != "total"]
+    if not entries:
         return distinct.withColumn(out, F.lit(None).cast("int"))
-    offset_col = F.element_at(
-        F.create_map(*[x for k, o in offsets.items() for x in (F.lit(k), F.lit(o))]), F.col("_range"))
-    w = Window.partitionBy("_range").orderBy(col)
-    return ranged.select(col, (offset_col + F.row_number().over(w) - 1).cast("int").alias(out))
+    if by:
+        key = F.concat_ws("\u0000", F.col(by).cast("string"), F.col("_range").cast("string"))
+        mapping = F.create_map(*[x for g, k, o in entries for x in (F.lit(f"{g}\u0000{k}"), F.lit(o))])
+    else:
+        key = F.col("_range")
+        mapping = F.create_map(*[x for g, k, o in entries for x in (F.lit(k), F.lit(o))])
+    w = Window.partitionBy(*keys, "_range").orderBy(col)
+    return ranged.select(*keys, col, (F.element_at(mapping, key) + F.row_number().over(w) - 1).cast("int").alias(out))

@@ -9,6 +9,7 @@ are capped by ``max_levels`` so the encoded width stays bounded.
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lifevalue.functions.ranking import dense_codes, exact_quantiles_by_column
 
@@ -58,15 +59,32 @@ def impute_constant(df: DataFrame, cols=CONSTANT_COLUMNS, value: str = "Unknown"
 
 
 def fit_levels(df: DataFrame, cols, max_levels: int = MAX_LEVELS) -> dict:
-    """Distinct non-null values of each column, sorted in the column's own type."""
-    row = df.agg(*[F.array_sort(F.collect_set(c)).alias(c) for c in cols]).first()
-    levels = {}
+    """Distinct non-null values of each column, sorted in the column's own type.
+
+    One pass for all columns: the columns are stacked into ``(column, value)``
+    pairs and de-duplicated with a partial aggregate, so only distinct levels
+    reach the driver; more than ``max_levels`` in a column is an error.
+    """
+    cols = list(cols)
+    numeric = {c: not isinstance(df.schema[c].dataType, T.StringType) for c in cols}
+    pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("s"),
+                               (F.col(c).cast("double") if numeric[c] else F.lit(None).cast("double")).alias("d"))
+                      for c in cols])
+    distinct = df.select(F.inline(pairs)).where(F.col("s").isNotNull()).distinct()
+    counts = {r["k"]: r["count"] for r in distinct.groupBy("k").count().collect()}
+    too_many = {c: n for c, n in counts.items() if n > max_levels}
+    if too_many:
+        raise ValueError(f"columns with more than {max_levels} levels: {too_many}")
+    levels = {c: [] for c in cols}
+    for r in distinct.collect():
+        levels[r["k"]].append(r["d"] if numeric[r["k"]] else r["s"])
+    out = {}
     for c in cols:
-        vals = list(row[c] or [])
-        if len(vals) > max_levels:
-            raise ValueError(f"column {c} has {len(vals)} levels, more than {max_levels}")
-        levels[c] = vals
-    return levels
+        vals = sorted(levels[c])
+        if numeric[c] and isinstance(df.schema[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
+            vals = [int(v) for v in vals]
+        out[c] = vals
+    return out
 
 
 def level_text(v) -> str:
@@ -111,11 +129,18 @@ def one_hot(df: DataFrame, cols=ONE_HOT_COLUMNS, drop_first: bool = True,
 
 
 def label_encode(df: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
-    """Replace each column by the 0-based rank of its value among the column's distinct values."""
+    """Replace each column by the 0-based rank of its value among the column's distinct values.
+
+    All columns are ranked in one pass: their values are stacked into
+    ``(column, value)`` pairs and numbered by ``dense_codes`` per column.
+    """
+    cols = list(cols)
+    stacked = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("_k"), F.col(c).alias("_v")) for c in cols])))
+    codes = dense_codes(stacked, "_v", out="_code", by="_k").cache()
     out = df
     for c in cols:
-        codes = dense_codes(df, c, out="_code")
-        out = out.join(codes, c, "left").withColumn(c, F.col("_code")).drop("_code")
+        m = codes.where(F.col("_k") == c).select(F.col("_v").alias(c), "_code")
+        out = out.join(m, c, "left").withColumn(c, F.col("_code")).drop("_code")
     return out
 
 
