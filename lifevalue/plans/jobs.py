@@ -124,18 +124,18 @@ def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     out = run_dir(spark, "clean_orders")
     io.write_parquet(pipelines.clean_orders(staged, ent), out)
     clean = spark.read.schema(PREPARED_ORDERS).parquet(out)
-    quality.stage_counts(spark, pipelines.cleaning_stages(staged, ent, clean))
+    pipelines.cleaning_stage_counts(spark, staged, ent, clean)
     return clean
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
-    return quality.stage_counts(spark, pipelines.cleaning_stages(staged, ent))
+    return pipelines.cleaning_stage_counts(spark, staged, ent)
 
 
 def approx_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
-    return quality.stage_counts(spark, pipelines.cleaning_stages(staged, ent), approximate=True)
+    return pipelines.cleaning_stage_counts(spark, staged, ent, approximate=True)
 
 
 # ---------------------------------------------------------------- features

@@ -10,8 +10,9 @@ import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from lifevalue.operators import cleaning, cohorts, features, value
+from lifevalue.operators import cleaning, cohorts, features, quality, value
 
 log = logging.getLogger("lifevalue")
 
@@ -41,14 +42,31 @@ def clean_orders(staged: DataFrame, enterprise_txns: DataFrame, n_whales: int =
     return cleaning.remove_customers(fixed, excluded_ids(staged, enterprise_txns, n_whales)).select(*CLEAN_COLUMNS)
 
 
-def cleaning_stages(staged: DataFrame, enterprise_txns: DataFrame, clean: "DataFrame | None" = None,
-                    n_whales: int = cohorts.WHALES):
-    """The three stages whose counts the cleaning job reports."""
-    raw = cleaning.with_clean_ids(staged.select("customer_id"))
-    cancelled = cancelled_orders(staged).select("customer_id")
+def cleaning_stage_counts(spark, staged: DataFrame, enterprise_txns: DataFrame,
+                          clean: "DataFrame | None" = None, n_whales: int = cohorts.WHALES,
+                          approximate: bool = False) -> DataFrame:
+    """Rows and customers after each cleaning stage, and customers lost between stages.
+
+    The raw and credit-memo stages come from one pass over the orders marked
+    by ``with_cancellation``; the last stage counts the clean orders.
+    """
+    def distinct(col):
+        return F.approx_count_distinct(col, 0.01) if approximate else F.count_distinct(col)
+
+    marked = cleaning.with_cancellation(cleaning.prepare_orders(staged))
+    kept = ~F.col("cancelled")
+    first = marked.agg(F.count(F.lit(1)).alias("r1"), distinct("customer_id").alias("c1"),
+                       F.count_if(kept).alias("r2"),
+                       distinct(F.when(kept, F.col("customer_id"))).alias("c2")).first()
     if clean is None:
         clean = clean_orders(staged, enterprise_txns, n_whales)
-    return [("raw", raw), ("credit_memos_cancelled", cancelled), ("customers_excluded", clean.select("customer_id"))]
+    last = clean.agg(F.count(F.lit(1)).alias("r3"), distinct("customer_id").alias("c3")).first()
+    rows = [(1, "raw", first["r1"], first["c1"], 0),
+            (2, "credit_memos_cancelled", first["r2"], first["c2"], first["c1"] - first["c2"]),
+            (3, "customers_excluded", last["r3"], last["c3"], first["c2"] - last["c3"])]
+    for r in rows:
+        log.info("stage %d %s: %d rows, %d customers, %d lost", *r)
+    return spark.createDataFrame(rows, quality.STAGE_SCHEMA)
 
 
 def customer_feature_table(member_profiles: DataFrame, staged: DataFrame, lines: DataFrame,
