@@ -14,19 +14,22 @@ may grow with the corpus.
 
 import math
 from collections import Counter
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lifevalue.llm.tables import saved
 
-#: Bytes of context; with the byte itself they fill at most seven bytes of a long.
-DEPTH = 5
+#: Bytes of context.  With the byte itself and ``ROW_BITS`` for a text's number they fill a 64-bit integer.
+DEPTH, ROW_BITS = 5, 16
 #: Bytes of text in a chunk, about.
 CHUNK = 24_000_000
+#: Bytes that a task codes at a time, about.
+SLICE = 2_000_000
 #: Marks the beginning and end of a text; it occurs in no UTF-8 text.
 EDGE = 0xFF
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -158,7 +161,7 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
             at, size = 0, 0
             for i, t in enumerate(texts):
                 size += len(t)
-                if size >= 4_000_000 or i + 1 == len(texts):
+                if size >= SLICE or i + 1 == len(texts):
                     yield held[at:i + 1], texts[at:i + 1]
                     at, size = i + 1, 0
 
@@ -213,44 +216,49 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
         return pa.table({"string": table["string"], "cost": tree.costs(top)})
 
     prices = strings.groupBy("last").applyInArrow(price, "string long, cost double")
-    # A word that occurs in one chunk alone has the total that its chunk has counted.
-    answers = (asked.where("string is not null").join(prices, "string")
-               .select("chunk", F.lit(None).cast("binary").alias("word"), "string", "cost")
-               .unionByName(asked.where("word is not null").join(words, "word").where(F.col("total") != F.col("n"))
-                            .select("chunk", "word", F.lit(None).cast("long").alias("string"),
-                                    F.col("total").cast("double").alias("cost"))))
+    # A word has a row for each chunk at most.  Where the chunk's own count is the total, it needs no answer.
+    everywhere = Window.partitionBy("word")
+    totals = (asked.where("word is not null").withColumn("total", F.sum("n").over(everywhere))
+              .where(F.col("total") != F.col("n")))
+    answers = (asked.where("string is not null").join(prices, "string").select("chunk", "string", F.col("cost").cast("float"))
+               .unionByName(totals.select("chunk", "word", "total"), allowMissingColumns=True))
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("held_out", T.BooleanType())]
                           + [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")])
     rare = math.log10(n + v + 1)
 
     def rate(table, answers):
-        own = Counter()
+        counted = Counter()
         for held, texts in texts_of(table):
             for mine, t in zip(held, texts, strict=True):
                 if not mine:
-                    own.update(t.split())
+                    counted.update(t.split())
         known = answers.filter(answers["word"].is_valid())
-        own.update({w: int(c) - own[w] for w, c in zip(known["word"].to_pylist(), known["cost"].to_pylist(), strict=True)})
-        logs = {w: math.log10(c + 1) for w, c in own.items() if c}
-        of, end = logs.get, math.log10(ends + 1)
+        counted = dict(counted)
+        counted.update(zip(known["word"].to_pylist(), known["total"].to_pylist(), strict=True))
         tree = answers.filter(answers["string"].is_valid())
-        code, cost = tree["string"].to_numpy(), tree["cost"].to_numpy()
+        code, cost = tree["string"].to_numpy(), tree["cost"].to_numpy().astype(np.float64)
         order = np.argsort(code)
         code, cost = code[order], cost[order]
-        columns = [[], [], [], []]
+        parts = []
         for _, texts in texts_of(table):
+            tokens = [t.split() for t in texts]
+            n_tokens = np.array([len(t) + 1 for t in tokens])
+            row = np.repeat(np.arange(len(texts)), n_tokens - 1)
+            times = np.fromiter(map(counted.get, chain.from_iterable(tokens), repeat(0)), np.int64, len(row))
+            known_here = np.bincount(row, times > 0, len(texts)).astype(np.int64) + (ends > 0)
+            base = np.bincount(row, np.log10(times + 1), len(texts)) + math.log10(ends + 1) - rare * n_tokens
+            # Sorted byte strings are looked up once each; their text's number rides in the low bits.
             size = np.array([len(t) + 1 for t in texts])
-            bits = cost[np.searchsorted(code, byte_strings(texts, depth))]
-            columns[3].append(np.add.reduceat(bits, np.cumsum(size) - size) * -math.log10(2))
-            for t in texts:
-                tokens = t.split()
-                found = [x for x in map(of, tokens) if x is not None]
-                columns[0].append(len(tokens) + 1)
-                columns[1].append(len(found) + (ends > 0))
-                columns[2].append(math.fsum(found) + end - rare * (len(tokens) + 1))
-        return pa.table([table["_key"], table["_held"], pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                         pa.array(np.full(len(table), n), pa.int64()), pa.array(columns[2], pa.float64()),
-                         pa.array(np.concatenate(columns[3]))], names=[f.name for f in schema])
+            keys = np.sort(byte_strings(texts, depth).view(np.uint64) << np.uint64(ROW_BITS)
+                           | np.repeat(np.arange(len(texts), dtype=np.uint64), size))
+            strings, row = keys >> np.uint64(ROW_BITS), (keys & np.uint64((1 << ROW_BITS) - 1)).astype(np.int64)
+            first = np.flatnonzero(np.diff(strings, prepend=~np.uint64(0)))
+            bits = np.repeat(cost[np.searchsorted(code, strings[first].view(np.int64))], np.diff(first, append=len(strings)))
+            parts.append((n_tokens, known_here, np.full(len(texts), n), base,
+                          np.bincount(row, bits, len(texts)) * -math.log10(2)))
+        columns = [pa.array(np.concatenate(c), pa.int64() if i < 3 else pa.float64())
+                   for i, c in enumerate(zip(*parts, strict=True))]
+        return pa.table([table["_key"], table["_held"], *columns], names=[f.name for f in schema])
 
     return parts.groupBy("_chunk").cogroup(answers.groupBy("chunk")).applyInArrow(rate, schema)
