@@ -16,6 +16,7 @@ keep each class together, which grows with the number of texts.
 
 import math
 from functools import lru_cache
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -65,14 +66,13 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
     return compared
 
 
-def grams_of(texts: list, words: int) -> list[np.ndarray]:
-    """Sorted hashes of the different word n-grams of each lower-cased text; of all words if they are fewer."""
-    out = []
+def words_of(texts: list):
+    """The word hashes of each lower-cased text, in order."""
     for a, b in slices(texts):
         split = split_words([(t or "").lower() for t in texts[a:b]])
         hashes = word_hashes(split.codes, split.start, split.end)
-        out += [np.unique(shingles(hashes[i:j], words)) for i, j in zip(split.first[:-1], split.first[1:], strict=True)]
-    return out
+        for i, j in zip(split.first[:-1], split.first[1:], strict=True):
+            yield hashes[i:j]
 
 
 def similar_pairs(signatures: np.ndarray, grams: list, names: list, name: int, left: np.ndarray, right: np.ndarray,
@@ -109,22 +109,26 @@ def similar_pairs(signatures: np.ndarray, grams: list, names: list, name: int, l
 
 
 def sign(rows: DataFrame, words: int) -> DataFrame:
-    """Replace each row's ``text`` by its signature."""
+    """Replace each row's ``text`` by a hash of its words, null if it has none, and its signature."""
     def signatures(batches):
         for batch in batches:
-            signs = [signature(g).tobytes() for g in grams_of(batch.column(2).to_pylist(), words)]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(signs, pa.binary())],
-                                             names=["_key", "text_id", "signature"])
+            ids, signs = [], []
+            for w in words_of(batch.column(2).to_pylist()):
+                ids.append(int.from_bytes(blake2b(w, digest_size=8).digest(), "little", signed=True) if len(w) else None)
+                signs.append(signature(np.unique(shingles(w, words))).tobytes() if len(w) else None)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(ids, pa.int64()), pa.array(signs, pa.binary())],
+                                             names=["_key", "raw", "text_id", "signature"])
 
     kind = rows.schema["_key"].dataType.simpleString()
-    return rows.select("_key", "text_id", "text").mapInArrow(signatures, f"_key {kind}, text_id long, signature binary")
+    return rows.select("_key", "raw", "text").mapInArrow(
+        signatures, f"_key {kind}, raw long, text_id long, signature binary")
 
 
 def link_texts(signed: DataFrame, rows: DataFrame, threshold: float, words: int, tolerance: float) -> DataFrame:
     """Links among different texts: ``(text_id, links, other)``.
 
-    ``signed`` holds ``text_id``, ``copies``, ``smallest`` and ``signature`` of each text, ``rows``
-    the texts themselves with ``text_id`` and ``_key``.  The ``links`` of a text's rows add up to
+    ``signed`` holds ``text_id``, ``copies``, ``one`` (key and hash of one document) and
+    ``signature`` of each text, ``rows`` the documents with ``_key``, ``raw`` and ``text``.  The ``links`` of a text's rows add up to
     the documents similar to it; its ``other`` texts connect it to its class.
     """
     bands = signed.select("text_id", F.posexplode(F.transform(
@@ -135,9 +139,10 @@ def link_texts(signed: DataFrame, rows: DataFrame, threshold: float, words: int,
     filed = saved(bands.join(shared, ["band", "value"]).select("text_id", "name").distinct(), "candidates")
     sizes = filed.groupBy("name").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     wanted = filed.groupBy("text_id").agg(F.collect_set("name").alias("names")).join(signed, "text_id")
-    one = wanted.select("text_id", F.col("smallest").alias("_key"))
-    text = rows.join(one, (rows["text_id"] == one["text_id"]) & rows["_key"].eqNullSafe(one["_key"]), "left_semi")
-    placed = (filed.join(sizes, "name").join(wanted, "text_id").join(text.dropDuplicates(["text_id"]), "text_id")
+    one = wanted.select("text_id", F.col("one.key").alias("_one"), F.col("one.raw").alias("_raw"))
+    text = (rows.join(one, (F.col("raw") == F.col("_raw")) & F.col("_key").eqNullSafe(F.col("_one")))
+            .dropDuplicates(["text_id"]).select("text_id", "text"))
+    placed = (filed.join(sizes, "name").join(wanted, "text_id").join(text, "text_id")
               .withColumn("block", F.pmod(F.xxhash64("text_id"), F.col("blocks")).cast("int"))
               .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .select("name", F.least("block", "with").alias("first"), F.greatest("block", "with").alias("second"),
@@ -149,7 +154,7 @@ def link_texts(signed: DataFrame, rows: DataFrame, threshold: float, words: int,
         ids, copies, block = (table[c].to_numpy() for c in ("text_id", "copies", "block"))
         signatures = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint32).reshape(len(ids), -1)
         names = [frozenset(x) for x in table["names"].to_pylist()]
-        grams = grams_of(table["text"].to_pylist(), words)
+        grams = [np.unique(shingles(w, words)) for w in words_of(table["text"].to_pylist())]
         links, root = np.zeros(len(ids), np.int64), np.arange(len(ids))
 
         def top(i):
@@ -212,15 +217,14 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text", threshold:
     copies of each other.  A null key takes part; a class with null keys only
     has a null ``class_id``.  Other columns are ignored.
     """
-    same = F.regexp_replace(F.lower(F.trim(F.translate(text, "\t\n\x0b\x0c\r", "     "))), " +", " ")
-    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"),
-                       F.when(F.length(same) > 0, F.xxhash64(same, F.length(same))).alias("text_id"))
+    rows = docs.select(F.col(key).alias("_key"), F.col(text).alias("text"), F.xxhash64(text).alias("raw"))
     named = saved(sign(rows, words), "signatures")
+    one = F.min(F.struct(F.col("_key").isNull().alias("none"), F.col("_key").alias("key"), "raw"))
     texts = named.where("text_id is not null").groupBy("text_id").agg(
-        F.count(F.lit(1)).alias("copies"), F.min("_key").alias("smallest"), F.first("signature").alias("signature"))
+        F.count(F.lit(1)).alias("copies"), one.alias("one"), F.first("signature").alias("signature"))
     links = link_texts(texts, rows, threshold, words, tolerance)
     roots = components(links.select(F.col("text_id").alias("a"), F.col("other").alias("b")))
-    found = (texts.select("text_id", "copies", "smallest")
+    found = (texts.select("text_id", "copies", F.col("one.key").alias("smallest"))
              .join(links.groupBy("text_id").agg(F.sum("links").alias("links")), "text_id", "left")
              .join(roots, "text_id", "left").withColumn("root", F.coalesce("root", "text_id")))
     smallest = found.groupBy("root").agg(F.min("smallest").alias("class_id"))
