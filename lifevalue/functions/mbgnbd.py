@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 # Start values of the parameter search, also used to score without fitting.
 START_PARAMS = {"r": 9.5, "alpha": 4200.0, "a": 0.4, "b": 1.5}
 
-# Largest number of series terms one expected-orders value may need.
-MAX_SERIES_TERMS = 200_000
+#: Points at which the forecast averages over a customer's dropout chance, and customers handled together.
+NODES, ROWS = 512, 2_000
 
 
 def _c(v) -> Column:
@@ -50,54 +50,6 @@ def prob_alive(x, t_x, T, r, alpha, a, b) -> Column:
     return F.exp(-softplus(dropout_log_odds(x, t_x, T, r, alpha, a, b)))
 
 
-def expected_orders(x, t_x, T, t, r, alpha, a, b, max_terms: int = MAX_SERIES_TERMS) -> Column:
-    """Expected number of purchases in the next ``t`` days (0 when t = 0).
-
-    Uses the positive series form of the conditional expectation: with
-    ``z = t / (alpha + T + t)`` the number of purchase opportunities in
-    ``(T, T + t]`` of a customer who stays is negative binomial,
-    ``P(n) = C(r+x+n-1, n) (1-z)^(r+x) z^n``; the expected number of them the
-    customer lives to make is ``S(n) = w(0) + ... + w(n-1)`` with
-    ``w(k) = prod_{i=1..k} (b+x+i)/(a+b+x+i)``.  So
-    ``E = p_alive * sum_n P(n) S(n)``.  Every term is positive, so there is no
-    cancellation, and the series is summed to ``N`` terms, far enough past the
-    mean of ``P`` that the tail is negligible.  A customer that would need
-    more than ``max_terms`` terms raises an error instead of being truncated.
-    """
-    x = _c(x).cast("double")
-    t_x, T, t = _c(t_x).cast("double"), _c(T).cast("double"), _c(t).cast("double")
-    r, alpha, a, b = _c(r), _c(alpha), _c(a), _c(b)
-    rx = r + x
-    z = t / (alpha + T + t)
-    one_minus_z = F.lit(1.0) - z
-    mu = rx * t / (alpha + T)
-    n_terms = F.ceil(mu + F.lit(12.0) * F.sqrt(mu / one_minus_z) + F.lit(30.0) / one_minus_z)
-    init = F.struct(
-        (rx * F.log(one_minus_z)).alias("lnp"),
-        F.lit(1.0).alias("w"),
-        F.lit(0.0).alias("s"),
-        F.lit(0.0).alias("tot"),
-    )
-
-    def step(acc, n):
-        nd = n.cast("double")
-        lnp = acc["lnp"] + F.log(z * (rx + nd - F.lit(1.0)) / nd)
-        s = acc["s"] + acc["w"]
-        w = acc["w"] * (b + x + nd) / (a + b + x + nd)
-        return F.struct(lnp.alias("lnp"), w.alias("w"), s.alias("s"),
-                        (acc["tot"] + F.exp(lnp) * s).alias("tot"))
-
-    series = F.aggregate(F.sequence(F.lit(1).cast("long"), n_terms.cast("long")), init, step)["tot"]
-    guarded = F.when(n_terms > F.lit(max_terms),
-                     F.raise_error(F.lit("expected orders: series needs too many terms")).cast("double")
-                     ).otherwise(series)
-    value = prob_alive(x, t_x, T, r, alpha, a, b) * guarded
-    # An infinite forecast is reported as 0, as the original job does.
-    return (F.when(t <= F.lit(0.0), F.lit(0.0))
-            .when(F.abs(value) == F.lit(float("inf")), F.lit(0.0))
-            .otherwise(value))
-
-
 def horizon_label(years: float) -> str:
     """Column suffix for a horizon: whole years as ``01yr``, fractions as months (``06mo``)."""
     if years < 0:
@@ -110,53 +62,39 @@ def horizon_label(years: float) -> str:
     return f"{int(months):02d}mo"
 
 
-def expected_orders_numpy(x, t_x, T, t, r, alpha, a, b, max_terms: int = MAX_SERIES_TERMS):
-    """The same positive series as ``expected_orders``, vectorised over NumPy arrays.
+def expected_orders_numpy(x, t_x, T, t, r, alpha, a, b):
+    """Expected number of purchases in the next ``t`` days (0 when t = 0), over NumPy arrays.
 
-    Rows are processed longest series first, so step ``n`` touches only the
-    rows that still need terms.
+    A customer who stays after a purchase with probability ``q`` makes
+    ``(1 - (1 + (1 - q) t / (alpha + T)) ** -(r + x)) / (1 - q)`` purchases on
+    average, and ``q`` is beta distributed with ``b + x + 1`` and ``a``.  The
+    average over ``q`` is a trapezoid sum in ``logit(q)``.  Its nodes lie around the distribution's
+    peak and thin out towards both tails, so their number is the same for
+    every customer and every parameter.
     """
-    x = np.asarray(x, float)
-    t_x, T, t = np.asarray(t_x, float), np.asarray(T, float), np.asarray(t, float)
+    x, t_x, T, t = (np.asarray(v, float) for v in (x, t_x, T, t))
     out = np.zeros(len(x))
-    live = t > 0
-    if not live.any():
-        return out
-    idx = np.nonzero(live)[0]
-    xs, txs, Ts, ts = x[idx], t_x[idx], T[idx], t[idx]
-    rx = r + xs
-    z = ts / (alpha + Ts + ts)
-    mu = rx * ts / (alpha + Ts)
-    n_terms = np.ceil(mu + 12.0 * np.sqrt(mu / (1.0 - z)) + 30.0 / (1.0 - z)).astype(np.int64)
-    if n_terms.max() > max_terms:
-        raise ValueError("expected orders: series needs too many terms")
-    order = np.argsort(-n_terms, kind="stable")
-    xs, rx, z, n_terms = xs[order], rx[order], z[order], n_terms[order]
-    lnp = rx * np.log1p(-z)
-    w = np.ones(len(xs))
-    s = np.zeros(len(xs))
-    tot = np.zeros(len(xs))
-    active = len(xs)
-    for n in range(1, int(n_terms[0]) + 1):
-        while active > 0 and n_terms[active - 1] < n:
-            active -= 1
-        k = slice(0, active)
-        lnp[k] += np.log(z[k] * (rx[k] + n - 1.0) / n)
-        s[k] += w[k]
-        w[k] *= (b + xs[k] + n) / (a + b + xs[k] + n)
-        tot[k] += np.exp(lnp[k]) * s[k]
-    d = np.log(a / (b + xs)) + rx * (np.log(alpha + Ts[order]) - np.log(alpha + txs[order]))
-    alive = np.exp(-(np.maximum(d, 0.0) + np.log1p(np.exp(-np.abs(d)))))
-    vals = alive * tot
-    vals[~np.isfinite(vals)] = 0.0
-    res = np.empty(len(xs))
-    res[order] = vals
-    out[idx] = res
-    return out
+    for i in range(0, len(x), ROWS):
+        k = slice(i, i + ROWS)
+        stay, leave, n = b + x[k] + 1, a, r + x[k]
+        width = np.minimum(1.0, np.sqrt(1 / stay + 1 / leave))
+        reach = 12 * np.sqrt(1 / stay + 1 / leave)
+        low, high = np.arcsinh((reach + 40 / stay) / width), np.arcsinh((reach + 40 / leave) / width)
+        v = -low[:, None] + (low + high)[:, None] * np.linspace(0, 1, NODES)
+        u = np.log(stay / leave)[:, None] + width[:, None] * np.sinh(v)
+        log_leave = -np.logaddexp(0, u)
+        weight = -stay[:, None] * np.logaddexp(0, -u) + leave * log_leave + np.log(np.cosh(v))
+        weight = np.exp(weight - weight.max(axis=1, keepdims=True))
+        q = np.exp(np.maximum(log_leave, -600))
+        made = -np.expm1(-n[:, None] * np.log1p(q * (t[k] / (alpha + T[k]))[:, None])) / q
+        d = np.log(a / (b + x[k])) + n * (np.log(alpha + T[k]) - np.log(alpha + t_x[k]))
+        out[k] = np.exp(-np.logaddexp(0, d)) * (weight * made).sum(axis=1) / weight.sum(axis=1)
+    # An infinite forecast is reported as 0, as a missing one is.
+    return np.where((t > 0) & np.isfinite(out), out, 0.0)
 
 
 def expected_orders_vectorized(x, t_x, T, t, r, alpha, a, b) -> Column:
-    """``expected_orders`` as an Arrow-batched pandas UDF over ``expected_orders_numpy``."""
+    """``expected_orders_numpy`` as an Arrow-batched pandas UDF."""
     r, alpha, a, b = float(r), float(alpha), float(a), float(b)
 
     @F.pandas_udf("double")

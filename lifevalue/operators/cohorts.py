@@ -66,7 +66,7 @@ def new_customers(staged: DataFrame, as_of: datetime = AS_OF, months: int = NEW_
     """Customers whose first order is at or after ``as_of`` minus ``months`` (no upper bound)."""
     cutoff = months_before(as_of, months)
     return first_order_times(staged).where(
-        F.col("first_order_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+        F.col("first_order_timestamp") >= F.lit(str(cutoff)).cast("timestamp_ntz"))
 
 
 def cohort_lists(staged: DataFrame, enterprise_txns: DataFrame, as_of: datetime = AS_OF,

@@ -19,7 +19,7 @@ from lifevalue.operators import (cleaning, clustering, cohorts, encoding, featur
 from lifevalue.plans import pipelines
 from lifevalue.sources import io
 from lifevalue.sources.schemas import PREPARED_ORDERS
-from lifevalue.sources.storage import run_dir, shared_dir
+from lifevalue.sources.storage import job_dir, run_dir, shared_dir
 from lifevalue.sources.tables import read_table
 from lifevalue.streaming import jobs as stream_jobs
 
@@ -43,7 +43,7 @@ def sanitize_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared orders, written as Parquet (replacing earlier output) and read back."""
-    out = run_dir(spark, "prepared_orders")
+    out = job_dir(spark, "prepared_orders", folder)
     prepared = cleaning.prepare_orders(_t(spark, folder, "staged_orders"))
     io.write_parquet(prepared, out)
     return spark.read.schema(PREPARED_ORDERS).parquet(out)
@@ -51,7 +51,7 @@ def prepare_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 def orders_csv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Prepared orders handed over as headed CSV and read back with the explicit schema."""
-    out = run_dir(spark, "prepared_orders_csv")
+    out = job_dir(spark, "prepared_orders_csv", folder)
     io.write_csv(cleaning.prepare_orders(_t(spark, folder, "staged_orders")), out)
     return io.read_csv(spark, out, PREPARED_ORDERS)
 
@@ -121,7 +121,7 @@ def cohort_lists(spark: SparkSession, folder: str) -> DataFrame:
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaning job: read with schemas, clean, write (replacing), report stage counts."""
     staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
-    out = run_dir(spark, "clean_orders")
+    out = job_dir(spark, "clean_orders", folder)
     io.write_parquet(pipelines.clean_orders(staged, ent), out)
     clean = spark.read.schema(PREPARED_ORDERS).parquet(out)
     pipelines.cleaning_stage_counts(spark, staged, ent, clean)
@@ -301,7 +301,7 @@ def extract_warehouse_orders(spark: SparkSession, folder: str) -> DataFrame:
     v = F.col("order_value")
     positive = wo.where((v > 0) & ~F.isnan(v))
     quality.validate_table(positive)
-    out = run_dir(spark, "warehouse_orders_csv")
+    out = job_dir(spark, "warehouse_orders_csv", folder)
     io.write_csv(positive, out)
     return io.read_csv(spark, out, wo.schema)
 
@@ -378,7 +378,7 @@ def publish_segments(spark: SparkSession, folder: str, run_date: date = date(202
                      jdbc_url: "str | None" = None) -> DataFrame:
     """Start-parameter segments loaded into the run date's table, read back from it."""
     segments = clv_segments_at_start(spark, folder)
-    base = None if jdbc_url is not None else run_dir(spark, "published")
+    base = None if jdbc_url is not None else job_dir(spark, "published", folder)
     location = io.publish_segments(segments, run_date, base=base, jdbc_url=jdbc_url)
     return io.read_segment_table(spark, location, jdbc_url)
 
@@ -421,7 +421,10 @@ def lookalike_matches(spark: SparkSession, folder: str):
 
 
 def lookalike_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean orders plus each new customer's borrowed look-alike history."""
+    """Clean orders plus each new customer's borrowed look-alike history; without new customers, clean orders."""
+    staged = _t(spark, folder, "staged_orders")
+    if pipelines.early_customer_ids(staged).isEmpty():
+        return pipelines.clean_orders(staged, _t(spark, folder, "enterprise_txns"))
     clean, matches = lookalike_matches(spark, folder)
     return matching.augment_orders(clean, matching.borrow_history(clean, matches))
 
@@ -465,46 +468,46 @@ def cluster_pairs(spark: SparkSession, folder: str) -> DataFrame:
                                     labels.where(F.col("cohort") == "established"))
 
 
-def _export_pairs(spark, pairs, method):
-    base = run_dir(spark, "matches")
+def _export_pairs(spark, folder, pairs, method):
+    base = job_dir(spark, "matches", folder)
     folder = io.export_matches(pairs, base, method, datetime.now())
     return io.read_csv(spark, folder, pairs.schema)
 
 
 def kmeans_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """k-means look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
-    return _export_pairs(spark, cluster_pairs(spark, folder), "minibatchkmeans")
+    return _export_pairs(spark, folder, cluster_pairs(spark, folder), "minibatchkmeans")
 
 
 def ward_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Ward look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
     early, labelled = _ward_labels(spark, folder)
-    return _export_pairs(spark, clustering.cluster_pairs(early, labelled), "ward")
+    return _export_pairs(spark, folder, clustering.cluster_pairs(early, labelled), "ward")
 
 
 # ---------------------------------------------------------------- streaming
 
-def _stream_dirs(spark, job):
-    base = run_dir(spark, job)
+def _stream_dirs(spark, job, folder):
+    base = job_dir(spark, job, folder)
     return f"{base}/table", f"{base}/checkpoint"
 
 
 def stream_prepared_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Staged orders ingested as a stream: one row per order id, repeats and re-deliveries dropped."""
-    out, ckpt = _stream_dirs(spark, "stream_prepared_orders")
+    out, ckpt = _stream_dirs(spark, "stream_prepared_orders", folder)
     stream_jobs.run_prepared_orders(spark, folder, out, ckpt, pattern="staged_orders.parquet")
     return stream_jobs.read_prepared_orders(spark, out)
 
 
 def stream_new_customers(spark: SparkSession, folder: str) -> DataFrame:
     """New customers kept current as staged orders load."""
-    out, ckpt = _stream_dirs(spark, "stream_new_customers")
+    out, ckpt = _stream_dirs(spark, "stream_new_customers", folder)
     stream_jobs.run_new_customers(spark, folder, out, ckpt, pattern="staged_orders.parquet")
     return stream_jobs.read_new_customers(spark, out)
 
 
 def stream_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customer model summaries kept current as warehouse orders arrive."""
-    out, ckpt = _stream_dirs(spark, "stream_customer_summary")
+    out, ckpt = _stream_dirs(spark, "stream_customer_summary", folder)
     stream_jobs.run_customer_summary(spark, folder, out, ckpt, pattern="warehouse_orders.parquet")
     return stream_jobs.read_customer_summary(spark, out)

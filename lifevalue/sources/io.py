@@ -9,12 +9,18 @@ stop leaves exactly one complete copy (the committer writes ``_SUCCESS`` last).
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quote": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]", "dateFormat": "yyyy-MM-dd"}
 
 
+#: Stands for empty text while a file is read; null is read as null.
+EMPTY = "\x01"
+
+
 def write_parquet(df: DataFrame, path: str, partition_by=None) -> None:
     w = df.write.mode("overwrite")
     if partition_by:
@@ -29,8 +35,10 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read headed CSV with an explicit schema; malformed rows fail the read."""
-    return (spark.read.schema(schema).options(**CSV_OPTIONS).option("mode", "FAILFAST")
+    rows = (spark.read.schema(schema).options(**CSV_OPTIONS).option("emptyValue", EMPTY).option("mode", "FAILFAST")
             .option("multiLine", "true").csv(path))
+    texts = [f.name for f in schema if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts}) if texts else rows
 
 
 def match_folder(base: str, method: str, run_ts: datetime) -> str:

@@ -8,6 +8,7 @@ gets a private folder of its own.
 
 import tempfile
 import uuid
+import zlib
 from datetime import datetime
 
 from pyspark.sql import SparkSession
@@ -34,6 +35,16 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/lifevalue-runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def job_dir(spark: SparkSession, job: str, folder: str) -> str:
+    """The folder that every run of ``job`` over the extracts in ``folder`` uses.
+
+    A rerun replaces, truncates or resumes what the run before it left.
+    Spark gives each session a subfolder of the shared folder; jobs lie beside it.
+    """
+    shared = shared_dir(spark).rstrip("/").rsplit("/", 1)[0]
+    return f"{shared}/lifevalue-jobs/{job}-{zlib.crc32(folder.rstrip('/').encode()):08x}"
+
+
 def local_path(path: str) -> str:
     """Strip a ``file:`` scheme, for code that needs an OS path (tests, small files)."""
     return path[len("file:"):] if path.startswith("file:") else path

@@ -86,7 +86,7 @@ def first_orders_stream(staged: DataFrame, as_of: datetime = AS_OF, months: int
     cutoff = months_before(as_of, months)
     first = staged.groupBy(sanitize_id("customer_id").alias("customer_id")).agg(
         F.min("order_timestamp").alias("first_order_timestamp"))
-    return first.withColumn("is_new", F.col("first_order_timestamp") >= F.lit(cutoff).cast("timestamp_ntz"))
+    return first.withColumn("is_new", F.col("first_order_timestamp") >= F.lit(str(cutoff)).cast("timestamp_ntz"))
 
 
 def run_new_customers(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

@@ -151,19 +151,32 @@ MODEL_CASES = [  # x, t_x, T, t, loglik, p_alive, expected orders
 ]
 
 
-def test_model_values_both_implementations(spark):
+def test_model_values(spark):
     df = spark.createDataFrame([(c[0], float(c[1]), float(c[2]), float(c[3])) for c in MODEL_CASES],
                                "x long, t_x double, T_cal double, t double")
     out = df.select(
         mbgnbd.prob_alive("x", "t_x", "T_cal", *P.values()).alias("p"),
-        mbgnbd.expected_orders("x", "t_x", "T_cal", "t", *P.values()).alias("e_jvm"),
         mbgnbd.expected_orders_vectorized("x", "t_x", "T_cal", "t", *P.values()).alias("e_vec")).collect()
     for case, row in zip(MODEL_CASES, out):
         assert math.isclose(row["p"], case[5], abs_tol=1e-6)
-        assert math.isclose(row["e_jvm"], case[6], abs_tol=1e-6)
         assert math.isclose(row["e_vec"], case[6], abs_tol=1e-6)
 
 
+@pytest.mark.parametrize("r,alpha,a,b", [(0.9, 0.5, 0.5, 2.6), (1.2, 300, 0.05, 0.3), (3, 800, 2000, 1500)])
+def test_forecast_matches_simulated_dropout(r, alpha, a, b):
+    """The same average over the dropout chance, by quantiles of its beta distribution from a fine grid."""
+    x, age, t = 3, 0.0, 7300.0
+    u = np.linspace(-400, 1200, 1_600_001)
+    log_q, log_p = -np.logaddexp(0, -u), -np.logaddexp(0, u)
+    w = (b + x + 1) * log_q + a * log_p
+    w = np.exp(w - w.max())
+    p = np.exp(np.maximum(log_p, -600))
+    made = -np.expm1(-(r + x) * np.log1p(p * t / (alpha + age))) / p
+    alive = (b + x) / (a + b + x)
+    got = mbgnbd.expected_orders_numpy([x], [age], [age], [t], r, alpha, a, b)[0]
+    assert math.isclose(got, alive * (w * made).sum() / w.sum(), rel_tol=1e-8)
+
+
 def test_loglik_per_customer(spark):
     from lifevalue.operators.fitting import LikelihoodData
     for case in MODEL_CASES:
