@@ -3,14 +3,9 @@
 Spark's exact ``percentile`` keeps a map of every distinct value in one
 buffer, and a window without ``partitionBy`` sorts the whole column in one
 task.  Both break on a column with billions of distinct values.  The helpers
-here stay exact while every step is a partitioned Spark job:
-
-* ``exact_quantiles_by_column`` brackets each wanted rank with ``approxQuantile``,
-  counts exactly below the bracket, then reads the few rows it needs with a
-  distributed top-k (``orderBy().offset().limit()``).
-* ``dense_codes`` cuts the sorted distinct values into ranges from a bounded
-  sample, counts each range, and numbers values inside each range
-  independently, adding the range's offset.
+here first cut the distinct values into contiguous ranges, one per shuffle
+partition.  The sizes of the ranges place each range in the whole order, so
+every rank can be worked out inside its own range.
 """
 
 import math
@@ -18,132 +13,89 @@ import math
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lifevalue.sources.storage import shared_dir
 
-def _interp_ranks(n: int, probs):
-    out = []
-    for p in probs:
-        h = (n - 1) * p
-        lo = int(math.floor(h))
-        out.append((lo, min(lo + 1, n - 1), h - lo))
-    return out
 
+def in_ranges(df: DataFrame, *keys: str, ranges: "int | None" = None) -> DataFrame:
+    """``df`` cut into contiguous ranges of ``keys``, numbered upwards in ``_range``.
 
-def _as_double(c: str):
-    v = F.col(c).cast("double")
-    return F.when(F.isnan(v), F.lit(None)).otherwise(v).alias(c)
+    Equal keys share a range.  There are as many ranges as shuffle partitions
+    unless ``ranges`` says otherwise.  The result is written to the checkpoint
+    folder, because a range's number must not change on recomputation.
+    """
+    shared_dir(df.sparkSession)
+    cut = df.repartitionByRange(ranges, *keys) if ranges else df.repartitionByRange(*keys)
+    return cut.withColumn("_range", F.spark_partition_id()).checkpoint()
 
 
-def exact_quantiles_by_column(df: DataFrame, cols, probs, rel_error: float = 1e-4) -> dict:
+def exact_quantiles_by_column(df: DataFrame, cols, probs) -> dict:
     """Linear-interpolation quantiles of each column, exactly, NaN and null ignored.
 
     ``q = v[floor(h)] + (h - floor(h)) (v[floor(h)+1] - v[floor(h)])``, ``h = (n-1)p``.
-    Returns ``{col: [q for p in probs]}`` (``None`` for an all-null column).
-    ``df`` should be materialised because it is read a few times.
+    Returns ``{col: [q for p in probs]}`` (``None`` for a column without numbers).
+    The driver receives the row counts of the ranges and one value per wanted rank.
     """
     cols, probs = list(cols), list(probs)
-    vals = df.select(*[_as_double(c) for c in cols])
-    counts = vals.agg(*[F.count(c).alias(c) for c in cols]).first()
-    plans, wanted = {}, {}
+    pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("double").alias("v")) for c in cols])
+    counts = (df.select(F.inline(pairs)).where(F.col("v").isNotNull() & ~F.isnan("v"))
+              .groupBy("k", "v").agg(F.count(F.lit(1)).alias("n")))
+    values = in_ranges(counts, "k", "v")
+    sizes = {c: [] for c in cols}
+    for r in values.groupBy("k", "_range").agg(F.sum("n").alias("n")).orderBy("k", "_range").collect():
+        sizes[r["k"]].append((r["_range"], r["n"]))
+
+    places, wanted = {}, {}
     for c in cols:
-        n = counts[c]
-        if n:
-            plans[c] = _interp_ranks(n, probs)
-            wanted[c] = sorted({k for lo, hi, _ in plans[c] for k in (lo, hi)})
-    if not plans:
+        total = sum(n for _, n in sizes[c])
+        places[c] = [(math.floor((total - 1) * p), (total - 1) * p % 1) for p in probs] if total else []
+        for rank in {min(k + step, total - 1) for k, _ in places[c] for step in (0, 1)}:
+            before = 0
+            for number, n in sizes[c]:
+                if rank < before + n:
+                    wanted[c, rank] = (number, rank - before)
+                    break
+                before += n
+    if not wanted:
         return {c: [None] * len(probs) for c in cols}
-    # Lower brackets: approximate quantiles a safe margin below each wanted rank.
-    bracket_probs = sorted({max(0.0, k / counts[c] - 3 * rel_error - 1.0 / counts[c])
-                            for c in plans for k in wanted[c]})
-    approx = vals.approxQuantile(list(plans), bracket_probs, rel_error)
-    lows = {}
-    for c, qs in zip(plans, approx):
-        by_p = dict(zip(bracket_probs, qs))
-        lows[c] = {k: by_p[max(0.0, k / counts[c] - 3 * rel_error - 1.0 / counts[c])] for k in wanted[c]}
-    exprs, names = [], {}
-    for ci, c in enumerate(plans):
-        for k in wanted[c]:
-            name = f"b{ci}_{k}"
-            names[(c, k)] = name
-            exprs.append(F.count_if(F.col(c) < F.lit(lows[c][k])).alias(name))
-    below = vals.agg(*exprs).first()
-    stats = {}
-    for c in plans:
-        got = {}
-        for k in wanted[c]:
-            if k in got:
-                continue
-            lo, start = lows[c][k], k - below[names[(c, k)]]
-            take = 2 if (k + 1) in wanted[c] else 1
-            rows = (vals.select(c).where(F.col(c) >= F.lit(lo)).orderBy(c)
-                    .offset(start).limit(take).collect())
-            got[k] = rows[0][0]
-            if take == 2 and len(rows) > 1:
-                got[k + 1] = rows[1][0]
-        stats[c] = got
-    out = {}
-    for c in cols:
-        if c not in plans:
-            out[c] = [None] * len(probs)
-        else:
-            g = stats[c]
-            out[c] = [g[lo] + frac * (g[hi] - g[lo]) for lo, hi, frac in plans[c]]
-    return out
-
 
-def exact_quantiles(df: DataFrame, col: str, probs, rel_error: float = 1e-4) -> list:
+    def any_of(conditions):
+        out = F.lit(False)
+        for condition in conditions:
+            out = out | condition
+        return out
+
+    upto = F.sum("n").over(Window.partitionBy("k", "_range").orderBy("v")
+                           .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_range = {(c, number): (F.col("k") == c) & (F.col("_range") == number) for (c, _), (number, _) in wanted.items()}
+    found = (values.where(any_of(in_range.values())).withColumn("upto", upto)
+             .where(any_of(in_range[c, number] & (F.col("upto") > i) & (F.col("upto") - F.col("n") <= i)
+                           for (c, _), (number, i) in wanted.items())).collect())
+    at = {(c, rank): next(r["v"] for r in found if (r["k"], r["_range"]) == (c, number)
+                          and r["upto"] - r["n"] <= i < r["upto"])
+          for (c, rank), (number, i) in wanted.items()}
+    return {c: [at[c, k] + (part * (at[c, k + 1] - at[c, k]) if part else 0.0) for k, part in places[c]]
+            or [None] * len(probs) for c in cols}
+
+
+def exact_quantiles(df: DataFrame, col: str, probs) -> list:
     """Linear-interpolation quantiles of one column (see ``exact_quantiles_by_column``)."""
-    return exact_quantiles_by_column(df, [col], probs, rel_error)[col]
+    return exact_quantiles_by_column(df, [col], probs)[col]
 
 
-def range_bucket(df: DataFrame, col: str, sample_size: int = 512):
-    """An expression numbering ascending, contiguous value ranges of ``col``.
-
-    Splitters come from a bounded sample of the distinct values, so each
-    range holds about ``1 / sample_size`` of them.  Returns
-    ``(expression, number_of_ranges)``.
-    """
-    distinct = df.select(col).where(F.col(col).isNotNull()).distinct()
-    total = distinct.count()
-    if total == 0:
-        return F.lit(0), 1
-    fraction = min(1.0, 4.0 * sample_size / total)
-    sample = sorted({r[0] for r in distinct.sample(fraction=fraction, seed=7).limit(4 * sample_size).collect()})
-    step = max(1, len(sample) // sample_size)
-    splitters = sample[step::step] if len(sample) > 1 else []
-    if not splitters:
-        return F.lit(0), 1
-    arr = F.array(*[F.lit(s) for s in splitters])
-    return F.size(F.filter(arr, lambda s: s <= F.col(col))), len(splitters) + 1
-
-
-def dense_codes(df: DataFrame, col: str, out: str = "code", sample_size: int = 512,
-                by: "str | None" = None) -> DataFrame:
+def dense_codes(df: DataFrame, col: "str | list[str]", out: str = "code", by: "str | None" = None,
+                ranges: "int | None" = None) -> DataFrame:
     """Map each distinct non-null value of ``col`` to its 0-based rank in ascending order.
 
     Returns ``(col, out)`` (``(by, col, out)`` with ``by``: ranks restart for
-    each value of ``by``).  The distinct values are cut into ranges
-    (``range_bucket``); each range is numbered by its own window and offset by
-    the sizes of the ranges before it.
+    each value of ``by``).  With several columns in ``col`` their combinations
+    are ranked, the first column counting most.
     """
-    keys = [by] if by else []
-    distinct = df.select(*keys, col).where(F.col(col).isNotNull()).distinct()
-    bucket, _ = range_bucket(distinct, col, sample_size)
-    ranged = distinct.withColumn("_range", bucket)
-    counts = ranged.groupBy(*keys, "_range").count().collect()
-    offsets = {}
-    for r in sorted(counts, key=lambda r: ((r[by],) if by else ()) + (r["_range"],)):
-        group = r[by] if by else None
-        start = offsets.get(("total", group), 0)
-        offsets[(group, r["_range"])] = start
-        offsets[("total", group)] = start + r["count"]
-    entries = [(g, k, o) for (g, k), o in offsets.items() if g != "total"]
-    if not entries:
-        return distinct.withColumn(out, F.lit(None).cast("int"))
-    if by:
-        key = F.concat_ws("\u0000", F.col(by).cast("string"), F.col("_range").cast("string"))
-        mapping = F.create_map(*[x for g, k, o in entries for x in (F.lit(f"{g}\u0000{k}"), F.lit(o))])
-    else:
-        key = F.col("_range")
-        mapping = F.create_map(*[x for g, k, o in entries for x in (F.lit(k), F.lit(o))])
-    w = Window.partitionBy(*keys, "_range").orderBy(col)
-    return ranged.select(*keys, col, (F.element_at(mapping, key) + F.row_number().over(w) - 1).cast("int").alias(out))
+    cols, group = [col] if isinstance(col, str) else list(col), [by] if by else []
+    distinct = df.select(*group, *cols).dropna("all", subset=cols).distinct()
+    values = in_ranges(distinct, *group, *cols, ranges=ranges)
+    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = values.groupBy(*group, "_range").agg(F.count(F.lit(1)).alias("_n")).select(
+        *group, "_range", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    place = F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*cols))
+    return (values.withColumn("_place", place).join(offsets, [*group, "_range"])
+            .select(*group, *cols, (F.col("_before") + F.col("_place") - 1).cast("int").alias(out)))

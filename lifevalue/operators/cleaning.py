@@ -5,7 +5,8 @@ amount of a sale.  Pairing only ever looks at rows of one customer with one
 absolute amount, so every window here is partitioned by
 ``(customer_id, |revenue|)``: the result equals a window over the customer
 sorted by amount, yet a customer with a huge share of the orders is spread
-over as many tasks as it has distinct amounts.
+over as many tasks as it has distinct amounts.  Rows without an amount, or with
+zero, never pair, so each order of these is a group of its own.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -30,9 +31,13 @@ def prepare_orders(staged: DataFrame) -> DataFrame:
         "order_revenue", "order_discount_value")
 
 
+def _pairing_group():
+    rev = F.col("order_revenue")
+    return ["customer_id", F.abs(rev), F.when(rev.isNull() | (rev == 0), F.col("order_id"))]
+
+
 def _amount_window():
-    return (Window.partitionBy("customer_id", F.abs(F.col("order_revenue")))
-            .orderBy("order_id", "order_revenue"))
+    return Window.partitionBy(*_pairing_group()).orderBy("order_id", "order_revenue")
 
 
 def _with_flags(orders: DataFrame) -> DataFrame:
@@ -76,7 +81,7 @@ def cancel_credit_memos_one_to_one(orders: DataFrame) -> DataFrame:
     """Within each customer and absolute amount, the n-th refund (by order id) cancels
     the n-th sale; both rows go.  Zero and null revenue rows always stay."""
     rev = F.col("order_revenue")
-    w_all = Window.partitionBy("customer_id", F.abs(rev))
+    w_all = Window.partitionBy(*_pairing_group())
     w = w_all.orderBy((rev < 0), "order_id")
     n_sales = F.count_if(rev > 0).over(w_all)
     n_refunds = F.count_if(rev < 0).over(w_all)

@@ -101,3 +101,24 @@ def split_cohorts(features: DataFrame, early_ids: DataFrame) -> DataFrame:
     return (features.select("customer_id").join(early, "customer_id", "left")
             .select("customer_id",
                     F.when(F.col("_early"), "early").otherwise("established").alias("cohort")))
+
+
+def revenue_curves(orders: DataFrame) -> DataFrame:
+    """Revenue and active customers of each acquisition month's customers, month by month.
+
+    Takes clean orders and counts rows with revenue above 0 and a date.  The
+    first aggregate leaves one row per customer and month, which is all the
+    per-customer window sees.
+    """
+    months = (orders.where((F.col("order_revenue") > 0) & F.col("order_date").isNotNull())
+              .groupBy("customer_id", F.trunc("order_date", "month").alias("month"))
+              .agg(F.sum("order_revenue").alias("revenue")))
+    first = F.min("month").over(Window.partitionBy("customer_id"))
+    curve = (months.withColumn("cohort_month", first).groupBy("cohort_month", "month")
+             .agg(F.count("customer_id").alias("active_customers"), F.sum("revenue").alias("revenue")))
+    so_far = Window.partitionBy("cohort_month").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return curve.select(
+        "cohort_month", F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+        F.first("active_customers").over(so_far).alias("customers"), "active_customers",
+        F.col("revenue").cast("decimal(28,2)").alias("revenue"),
+        F.sum("revenue").over(so_far).cast("decimal(28,2)").alias("cumulative_revenue"))

@@ -1,12 +1,12 @@
 """Imputation and encoding of the feature table into a numeric matrix.
 
 Every statistic (modes, medians, levels, codes, means and deviations) is
-fitted over all featured customers before any cohort split.  Statistics are
-single aggregates whose results are a handful of scalars; category levels
-are capped by ``max_levels`` so the encoded width stays bounded.
+fitted over all featured customers before any cohort split.  Modes, medians
+and scales are a handful of numbers.  Category levels stay in a table and join
+the customers, so a column may have any number of them.
 """
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,7 +27,7 @@ SCALED_COLUMNS = ["num_free", "first_basket_size", "package_count", "first_order
 PASSTHROUGH_COLUMNS = ["first_order_discount_value", "is_subscription", "first_order_day_of_week",
                        "first_order_hour_of_day"]
 DROPPED_COLUMNS = ["member_segment"]
-MAX_LEVELS = 1000
+SPREAD = 64
 
 
 def fit_modes(df: DataFrame, cols) -> dict:
@@ -58,74 +58,44 @@ def impute_constant(df: DataFrame, cols=CONSTANT_COLUMNS, value: str = "Unknown"
     return df.fillna(value, subset=list(cols))
 
 
-def fit_levels(df: DataFrame, cols, max_levels: int = MAX_LEVELS) -> dict:
-    """Distinct non-null values of each column, sorted in the column's own type.
+def _values(df: DataFrame, cols) -> DataFrame:
+    """``(customer_id, column, number, level)``: one row per customer and column.
 
-    One pass for all columns: the columns are stacked into ``(column, value)``
-    pairs and de-duplicated with a partial aggregate, so only distinct levels
-    reach the driver; more than ``max_levels`` in a column is an error.
+    ``level`` is the value as text, whole numbers without decimals; ``number``
+    sorts numeric columns and is null for text.
     """
-    cols = list(cols)
-    numeric = {c: not isinstance(df.schema[c].dataType, T.StringType) for c in cols}
-    pairs = F.array(*[F.struct(F.lit(c).alias("k"), F.col(c).cast("string").alias("s"),
-                               (F.col(c).cast("double") if numeric[c] else F.lit(None).cast("double")).alias("d"))
-                      for c in cols])
-    distinct = df.select(F.inline(pairs)).where(F.col("s").isNotNull()).distinct()
-    counts = {r["k"]: r["count"] for r in distinct.groupBy("k").count().collect()}
-    too_many = {c: n for c, n in counts.items() if n > max_levels}
-    if too_many:
-        raise ValueError(f"columns with more than {max_levels} levels: {too_many}")
-    levels = {c: [] for c in cols}
-    for r in distinct.collect():
-        levels[r["k"]].append(r["d"] if numeric[r["k"]] else r["s"])
-    out = {}
+    rows = []
     for c in cols:
-        vals = sorted(levels[c])
-        if numeric[c] and isinstance(df.schema[c].dataType, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)):
-            vals = [int(v) for v in vals]
-        out[c] = vals
-    return out
+        v, dtype = F.col(c), df.schema[c].dataType
+        number, text = F.lit(None).cast("double"), v.cast("string")
+        if not isinstance(dtype, T.StringType):
+            number = v.cast("double")
+            whole = number == F.floor(number)
+            text = F.when(whole, v.cast("long").cast("string")).otherwise(text)
+        rows.append(F.struct(F.lit(c).alias("column"), number.alias("number"), text.alias("level")))
+    return df.select("customer_id", F.inline(F.array(*rows)))
 
 
-def level_text(v) -> str:
-    """A level as it appears in a feature name: integers without decimals."""
-    if isinstance(v, float) and v.is_integer():
-        return str(int(v))
-    return str(v)
+def fit_levels(df: DataFrame, cols) -> DataFrame:
+    """``(column, level, code)``: the distinct non-null values of each column.
 
+    Codes count from 0 in the order of the column's own type.
+    """
+    return dense_codes(_values(df, cols), ["number", "level"], by="column").drop("number")
 
-def _indicators(df: DataFrame, cols, drop_first: bool, max_levels: int):
-    levels = fit_levels(df, cols, max_levels)
-    pairs = []
-    for c in cols:
-        kept = levels[c][1:] if drop_first else levels[c]
-        for v in kept:
-            pairs.append((f"{c}_{level_text(v)}", F.coalesce((F.col(c) == F.lit(v)).cast("int"), F.lit(0))))
-    return pairs
-
-
-def one_hot_long(df: DataFrame, cols=ONE_HOT_COLUMNS, drop_first: bool = True,
-                 max_levels: int = MAX_LEVELS) -> DataFrame:
-    """``(customer_id, feature, value)``: one row per customer and kept level."""
-    pairs = _indicators(df, cols, drop_first, max_levels)
-    if not pairs:
-        return df.select("customer_id", F.lit(None).cast("string").alias("feature"),
-                         F.lit(None).cast("int").alias("value")).where(F.lit(False))
-    arr = F.array(*[F.struct(F.lit(name).alias("feature"), val.alias("value")) for name, val in pairs])
-    return df.select("customer_id", F.inline(arr))
-
-
-def one_hot(df: DataFrame, cols=ONE_HOT_COLUMNS, drop_first: bool = True,
-            max_levels: int = MAX_LEVELS) -> DataFrame:
-    """Replace ``cols`` by ``<col>_<level>`` indicator columns, omitting the lowest level.
-
-    Levels that differ only by letter case give names Spark resolves as one
-    column unless ``spark.sql.caseSensitive`` is on; ``one_hot_long`` and
-    ``feature_matrix`` have no such limit.
+
+def one_hot_long(df: DataFrame, cols=ONE_HOT_COLUMNS) -> DataFrame:
+    """``(customer_id, feature, value)``: one row per customer and level, each column's lowest level left out.
+
+    There are few columns and many customers, so both sides also join on a
+    part of the customers, which spreads each column over ``SPREAD`` tasks.
     """
-    pairs = _indicators(df, cols, drop_first, max_levels)
-    keep = [c for c in df.columns if c not in set(cols)]
-    return df.select(*keep, *[val.alias(name) for name, val in pairs])
+    levels = fit_levels(df, cols).where(F.col("code") > 0).select(
+        "column", F.col("level").alias("_level"), F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("_part"))
+    values = _values(df, cols).withColumn("_part", F.pmod(F.hash("customer_id"), F.lit(SPREAD)))
+    return values.join(levels, ["column", "_part"]).select(
+        "customer_id", F.concat_ws("_", "column", "_level").alias("feature"),
+        F.col("level").eqNullSafe(F.col("_level")).cast("int").alias("value"))
 
 
 def label_encode(df: DataFrame, cols=LABEL_COLUMNS) -> DataFrame:
@@ -169,22 +139,33 @@ def prepared_features(features: DataFrame) -> DataFrame:
     return impute_constant(df)
 
 
-def feature_matrix(features: DataFrame, max_levels: int = MAX_LEVELS) -> DataFrame:
+def feature_matrix(features: DataFrame, scaled=SCALED_COLUMNS) -> DataFrame:
     """``(customer_id, features)``: every encoded feature packed into one vector per customer.
 
-    ``features`` should be materialised (checkpointed or written): each fitted
-    statistic reads it once.  The vector holds, in order, the four passthrough columns, the three label
-    codes, the four z-scores and the one-hot indicators; the names are in the
-    column metadata under ``feature_names``.
+    ``features`` holds one row per customer and should be materialised
+    (checkpointed or written), because each fitted statistic reads it once.
+    The vector holds, in order, the four passthrough columns, the three label
+    codes, the four numeric columns and one indicator per level of the one-hot
+    columns but their lowest, in the order of ``fit_levels``.  ``scaled`` names
+    those of the first eleven that become z-scores; label codes of a column
+    with many values otherwise weigh more than all else in a distance.
     """
     df = prepared_features(features)
-    pairs = _indicators(df, ONE_HOT_COLUMNS, True, max_levels)
-    df = label_encode(df)
-    df = standardize(df)
-    # Indicators stay expressions: level names may differ only by letter case,
-    # which Spark column resolution would treat as the same column.
-    base = PASSTHROUGH_COLUMNS + LABEL_COLUMNS + SCALED_COLUMNS
-    names = base + [name for name, _ in pairs]
-    arr = F.array(*[F.col(c).cast("double") for c in base], *[val.cast("double") for _, val in pairs])
-    meta = {"feature_names": names}
-    return df.select("customer_id", array_to_vector(arr).alias("features", metadata=meta))
+    coded = LABEL_COLUMNS + ONE_HOT_COLUMNS
+    levels = fit_levels(df, coded).checkpoint()
+    codes = (_values(df, coded).join(levels, ["column", "level"]).groupBy("customer_id")
+             .agg(*[F.max(F.when(F.col("column") == c, F.col("code"))).alias(c) for c in coded]))
+    sizes = {r["column"]: r["count"] for r in levels.groupBy("column").count().collect()}
+    df = standardize(df.drop(*coded).join(codes, "customer_id", "left"), scaled)
+
+    # The encoder leaves out the last category: that of the lowest level and of nulls.
+    hot = [c for c in ONE_HOT_COLUMNS if sizes.get(c, 0) > 1]
+    last = {c: F.lit(sizes[c] - 1) for c in hot}
+    numbers = PASSTHROUGH_COLUMNS + LABEL_COLUMNS + SCALED_COLUMNS
+    df = df.select("customer_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in numbers],
+                   *[F.when(F.col(c) > 0, F.col(c) - 1).otherwise(last[c]).cast("double").alias(c) for c in hot])
+    vectors = [f"{c}_levels" for c in hot]
+    if hot:
+        df = OneHotEncoder(inputCols=hot, outputCols=vectors).fit(df).transform(df)
+    return VectorAssembler(inputCols=numbers + vectors, outputCol="features").transform(df).select(
+        "customer_id", "features")

@@ -74,8 +74,10 @@ def nearest_established(early: DataFrame, established: DataFrame, id_col: str =
     """Exact nearest established customer of every early customer (donors may repeat).
 
     Distances equal after rounding to 9 decimals tie, and the smaller id wins.
+    Established customers with one vector are searched once, under their smallest id.
     """
-    e, r = _as_array(early, id_col, vec_col), _as_array(established, id_col, vec_col)
+    e = _as_array(early, id_col, vec_col)
+    r = _as_array(established, id_col, vec_col).groupBy("v").agg(F.min("id").alias("id")).checkpoint()
     n_e, n_r = e.count(), r.count()
     if n_e == 0 or n_r == 0:
         return e.where(F.lit(False)).select(F.col("id").alias(MATCH_COLUMNS[0]),
@@ -91,50 +93,54 @@ def nearest_established(early: DataFrame, established: DataFrame, id_col: str =
 
 
 def approx_nearest_established(early: DataFrame, established: DataFrame, id_col: str = "customer_id",
-                               vec_col: str = "features", cells: "int | None" = None, probes: int = 4,
-                               cell_block: int = 32768, seed: int = 42) -> DataFrame:
+                               vec_col: str = "features", cells: "int | None" = None, probes: int = 8,
+                               early_block: int = 4096, ref_block: int = 32768, seed: int = 42) -> DataFrame:
     """Near established customer of every early customer by an inverted-file search.
 
-    Established customers are grouped into ``cells`` k-means cells (about one
-    per thousand customers); each early customer is compared with the members
-    of its ``probes`` nearest non-empty cells only.  A cell larger than
-    ``cell_block`` is split into sub-blocks, so a crowded cell never lands in
-    one task.  Every early customer gets a donor whenever one exists.
+    Established customers are grouped into ``cells`` k-means cells, by default
+    the square root of their number, so that cells and their members grow
+    alike; a billion customers make 32,000 centres.  Each early customer is
+    compared with the members of its ``probes`` nearest cells only.  Crowded
+    cells are cut into blocks on both sides, so none lands in one task.  Every
+    early customer gets a donor whenever one exists.
     """
-    e, r = _as_array(early, id_col, vec_col), _as_array(established, id_col, vec_col)
+    e = _as_array(early, id_col, vec_col)
+    r = _as_array(established, id_col, vec_col).groupBy("v").agg(F.min("id").alias("id")).checkpoint()
     n_r = r.count()
-    if n_r == 0 or e.count() == 0:
+    if n_r == 0 or e.isEmpty():
         return e.where(F.lit(False)).select(F.col("id").alias(MATCH_COLUMNS[0]),
                                             F.col("id").alias(MATCH_COLUMNS[1]))
-    k = cells or max(1, min(4096, n_r // 1000))
-    if k >= 2:
-        rv = r.withColumn("features", array_to_vector(F.col("v")))
-        model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features", predictionCol="cell").fit(rv)
-        assigned = model.transform(rv).select("id", "v", F.col("cell").cast("int"))
-        all_centers = [np.asarray(c) for c in model.clusterCenters()]
-    else:
-        assigned = r.select("id", "v", F.lit(0).alias("cell"))
-        width = len(r.first()["v"])
-        all_centers = [np.zeros(width)]
-    sizes = {row["cell"]: row["count"] for row in assigned.groupBy("cell").count().collect()}
-    centers = np.array([c for i, c in enumerate(all_centers) if i in sizes])
-    cell_ids = np.array([i for i in range(len(all_centers)) if i in sizes])
-    nprobe = min(probes, len(cell_ids))
-    subs = {c: max(1, math.ceil(n / cell_block)) for c, n in sizes.items()}
+    rv = r.withColumn("features", array_to_vector(F.col("v")))
+    model = KMeans(k=cells or max(2, math.isqrt(n_r)), seed=seed, maxIter=10, featuresCol="features",
+                   predictionCol="cell").fit(rv)
+    members = model.transform(rv).select("id", "v", F.col("cell").cast("int")).checkpoint()
+    filled = np.array(sorted(row["cell"] for row in members.select("cell").distinct().collect()))
+    centers = np.array(model.clusterCenters())[filled]
+    norms = (centers * centers).sum(axis=1)
 
     @F.pandas_udf("array<int>")
     def nearest_cells(v: pd.Series) -> pd.Series:
-        X = np.vstack(v.to_numpy())
-        d2 = ((X[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
-        idx = np.argsort(d2, axis=1, kind="stable")[:, :nprobe]
-        return pd.Series(list(cell_ids[idx].astype(np.int32)))
-
-    sub_map = F.create_map(*[x for c, s in subs.items() for x in (F.lit(int(c)), F.lit(int(s)))])
-    ep = (e.withColumn("cell", F.explode(nearest_cells("v")))
-          .withColumn("sub", F.explode(F.sequence(F.lit(0).cast("long"),
-                                                  (F.element_at(sub_map, F.col("cell")) - 1).cast("long")))))
-    rp = assigned.withColumn("sub", F.pmod(F.xxhash64("id"), F.element_at(sub_map, F.col("cell")).cast("long")))
-    cand = (ep.groupBy("cell", "sub").cogroup(rp.groupBy("cell", "sub"))
+        found = []
+        for start in range(0, len(v), 256):
+            x = np.vstack(v.iloc[start:start + 256].to_numpy())
+            order = np.argsort(norms - 2.0 * x @ centers.T, axis=1, kind="stable")
+            found.extend(filled[order[:, :probes]].astype(np.int32))
+        return pd.Series(found)
+
+    visits = e.withColumn("cell", F.explode(nearest_cells("v"))).checkpoint()
+
+    def blocks(df, rows, name):
+        return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / rows).alias(name))
+
+    plan = blocks(visits, early_block, "eb_n").join(blocks(members, ref_block, "rb_n"), "cell")
+
+    def dealt(df, own, other):
+        return (df.join(plan, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_n")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_n") - 1)))
+                .select("id", "v", "cell", "eb", "rb"))
+
+    cand = (dealt(visits, "eb", "rb").groupBy("cell", "eb", "rb")
+            .cogroup(dealt(members, "rb", "eb").groupBy("cell", "eb", "rb"))
             .applyInPandas(lambda a, b: best_in_block(a, b), CANDIDATE_SCHEMA))
     return _reduce_candidates(cand)
 
@@ -143,11 +149,10 @@ def pca_project(early: DataFrame, established: DataFrame, k: int = 100, id_col:
                 vec_col: str = "features", tol: float = 1e-9):
     """Centred, unwhitened PCA fitted on the early cohort; both cohorts projected.
 
-    ``k`` is capped: with ``k`` at or above the width every component is kept
-    (a pure rotation); below it, ``k`` is capped at the rank of the early
-    cohort's covariance, because components past the rank are arbitrary yet
-    would change distances.  Returns ``(early_proj, established_proj, k_used)``
-    with the projection in ``vec_col``.
+    The components along which the early cohort varies are kept, at most ``k``:
+    any others are arbitrary directions that would still change distances.
+    Returns ``(early_proj, established_proj, k_used)`` with the projection in
+    ``vec_col``.
     """
     first = early.select(vec_col).first()
     if first is None:
@@ -155,18 +160,14 @@ def pca_project(early: DataFrame, established: DataFrame, k: int = 100, id_col:
     width = len(first[0])
     scaler = StandardScaler(withMean=True, withStd=False, inputCol=vec_col, outputCol="_centred").fit(early)
     ce = scaler.transform(early)
-    k_used = min(k, width)
-    model = PCA(k=k_used, inputCol="_centred", outputCol="_proj").fit(ce)
-    if k < width:
-        var = np.asarray(model.explainedVariance.toArray())
-        rank = int((var > tol * max(var.max(), tol)).sum()) if var.size else 0
-        if 0 < rank < k_used:
-            k_used = rank
-            model = PCA(k=k_used, inputCol="_centred", outputCol="_proj").fit(ce)
+    model = PCA(k=min(k, width), inputCol="_centred", outputCol="_proj").fit(ce)
+    share = model.explainedVariance.toArray()
+    k_used = max(1, int((share > tol * share.max()).sum()))
 
     def project(df):
         out = model.transform(scaler.transform(df))
-        return out.select(id_col, F.col("_proj").alias(vec_col))
+        kept = F.slice(vector_to_array("_proj"), 1, k_used)
+        return out.select(id_col, array_to_vector(kept).alias(vec_col))
 
     return project(early), project(established), k_used
 

@@ -188,3 +188,10 @@ def segment_summary(segments: DataFrame) -> DataFrame:
         F.min("Total_CLV_20yr").alias("min_clv"),
         F.max("Total_CLV_20yr").alias("max_clv"),
     )
+
+
+def tier_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Customers published in both segment tables with different tiers."""
+    old = before.select("CustomerID", F.col("CLV_Segment").alias("segment_before"))
+    new = after.select("CustomerID", F.col("CLV_Segment").alias("segment_after"))
+    return old.join(new, "CustomerID").where(F.col("segment_before") != F.col("segment_after"))

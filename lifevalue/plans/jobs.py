@@ -133,6 +133,11 @@ def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.cleaning_stage_counts(spark, staged, ent)
 
 
+def cohort_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
+    """How customers acquired in each month build up orders and revenue."""
+    return cohorts.revenue_curves(_clean(spark, folder))
+
+
 def approx_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
     return pipelines.cleaning_stage_counts(spark, staged, ent, approximate=True)
@@ -383,6 +388,37 @@ def publish_segments(spark: SparkSession, folder: str, run_date: date = date(202
     return io.read_segment_table(spark, location, jdbc_url)
 
 
+def segment_drift(spark: SparkSession, folder: str, before: date = date(2024, 4, 1),
+                  after: date = date(2024, 7, 1)) -> DataFrame:
+    """Customers whose tier changed between two run dates.
+
+    Each date's segments come from the orders before that date and are
+    published as its own dated table; the tables are compared as read back.
+    """
+    orders, base = _t(spark, folder, "warehouse_orders"), job_dir(spark, "segment_drift", folder)
+    tables = {}
+    for run_date in {before, after}:
+        known = orders.where(F.col("order_timestamp") < F.lit(str(run_date)).cast("timestamp_ntz"))
+        segments = pipelines.score_segments(value.purchase_log(known))
+        tables[run_date] = io.read_segment_table(spark, io.publish_segments(segments, run_date, base=base))
+    return value.tier_changes(tables[before], tables[after])
+
+
+def purchase_forecast_backtest(spark: SparkSession, folder: str, end: date = date(2023, 6, 30)) -> DataFrame:
+    """How well a model fitted on purchases up to ``end`` forecasts the following year."""
+    return fitting.forecast_backtest(value.purchase_log(_t(spark, folder, "warehouse_orders")), end)
+
+
+def fit_purchase_model_at_bound(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit the model to wholesale orders, whose customers keep buying, and report estimates at their bound."""
+    orders = spark.read.parquet(f"{folder.rstrip('/')}/orders.parquet")
+    price = F.col("o_totalprice").cast("double")
+    events = orders.select(F.col("o_custkey").cast("string").alias("customer_id"),
+                           F.to_date("o_orderdate").alias("purchase_date"), price.alias("revenue"))
+    events = events.dropna().where(F.col("revenue") > 0)
+    return fitting.parameter_report(value.customer_summary(events))
+
+
 # ---------------------------------------------------------------- look-alikes
 
 PCA_COMPONENTS = 100
@@ -462,7 +498,7 @@ def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """New customers with their k-means cluster and the number of established partners in it."""
+    """Both cohorts with their k-means cluster: customers sharing a cluster are pairs."""
     labels = kmeans_clusters(spark, folder).checkpoint()
     return clustering.cluster_pairs(labels.where(F.col("cohort") == "early"),
                                     labels.where(F.col("cohort") == "established"))
@@ -475,12 +511,12 @@ def _export_pairs(spark, folder, pairs, method):
 
 
 def kmeans_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """k-means look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
+    """k-means look-alike pairing, exported to a run-stamped folder as one row per customer."""
     return _export_pairs(spark, folder, cluster_pairs(spark, folder), "minibatchkmeans")
 
 
 def ward_lookalike_pairs(spark: SparkSession, folder: str) -> DataFrame:
-    """Ward look-alike pairing, exported to a run-stamped folder (factorised by cluster)."""
+    """Ward look-alike pairing, exported to a run-stamped folder as one row per customer."""
     early, labelled = _ward_labels(spark, folder)
     return _export_pairs(spark, folder, clustering.cluster_pairs(early, labelled), "ward")
 

@@ -196,6 +196,18 @@ FROM (SELECT 1 AS stage_no, 'raw' AS stage, CAST(count(*) AS BIGINT) AS rows,
 
 # ---------------------------------------------------------------- features
 
+COHORT_REVENUE_CURVES = _with(_CLEAN_CHAIN) + """, sales AS (SELECT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month, order_revenue FROM clean
+          WHERE order_revenue > 0 AND order_date IS NOT NULL),
+joined AS (SELECT customer_id, min(month) AS cohort_month FROM sales GROUP BY customer_id),
+members AS (SELECT cohort_month, count(customer_id) AS customers FROM joined GROUP BY cohort_month),
+curve AS (SELECT j.cohort_month, s.month, count(DISTINCT s.customer_id) AS active_customers,
+                 sum(s.order_revenue) AS revenue
+          FROM sales s JOIN joined j ON s.customer_id IS NOT DISTINCT FROM j.customer_id GROUP BY ALL)
+SELECT cohort_month, CAST(date_diff('month', cohort_month, month) AS INTEGER) AS months_since, customers,
+       active_customers, CAST(revenue AS DECIMAL(28, 2)) AS revenue,
+       CAST(sum(revenue) OVER (PARTITION BY cohort_month ORDER BY month) AS DECIMAL(28, 2)) AS cumulative_revenue
+FROM curve JOIN members USING (cohort_month)"""
+
 KEEP_CUSTOMERS = _with(_CLEAN_CHAIN, _PROFILES) + """,
 lines AS (SELECT * REPLACE (replace(customer_id, ',', '/') AS customer_id) FROM order_lines)
 SELECT * FROM lines WHERE customer_id IN (SELECT customer_id FROM profiles)

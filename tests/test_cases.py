@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lifevalue.functions import mbgnbd
 from lifevalue.functions.ids import sanitize_id
-from lifevalue.functions.ranking import dense_codes, exact_quantiles
+from lifevalue.functions.ranking import dense_codes, exact_quantiles, exact_quantiles_by_column
 from lifevalue.operators import cleaning, cohorts, encoding, features, matching, value
 from lifevalue.sources.schemas import STAGED_ORDERS
 
@@ -118,9 +118,16 @@ def test_one_hot_drops_lowest_level_numerically(spark):
     assert long.where("customer_id = 'd'").agg(F.sum("value")).first()[0] == 0
 
 
+def test_one_hot_takes_thousands_of_levels(spark):
+    df = spark.range(5000).select(F.col("id").cast("string").alias("customer_id"), F.col("id").alias("n"))
+    long = encoding.one_hot_long(df, ["n"])
+    hits = long.where("value = 1").agg(F.count("*"), F.count_distinct("feature")).first()
+    assert tuple(hits) == (4999, 4999)
+
+
 def test_dense_codes_many_ranges(spark):
     df = spark.range(5000).select((F.col("id") * 7 % 5000).cast("string").alias("s"))
-    codes = {r["s"]: r["code"] for r in dense_codes(df, "s", sample_size=16).collect()}
+    codes = {r["s"]: r["code"] for r in dense_codes(df, "s", ranges=16).collect()}
     assert codes == {v: i for i, v in enumerate(sorted(codes))}
 
 
@@ -131,6 +138,16 @@ def test_exact_quantiles_match_numpy(spark):
     assert np.allclose(got, np.quantile(vals, [0.9, 0.7, 0.5]))
 
 
+def test_exact_quantiles_with_ties_nulls_and_several_columns(spark):
+    ties = [1.0] * 900 + [2.0] * 50 + [float("nan"), None] + [3.0] * 51
+    df = spark.createDataFrame([(v, float(i), None) for i, v in enumerate(ties)], "t double, u double, e double")
+    got = exact_quantiles_by_column(df, ["t", "u", "e"], [0.0, 0.5, 0.925, 1.0])
+    kept = [v for v in ties if v is not None and v == v]
+    assert np.allclose(got["t"], np.quantile(kept, [0.0, 0.5, 0.925, 1.0]))
+    assert np.allclose(got["u"], np.quantile(range(len(ties)), [0.0, 0.5, 0.925, 1.0]))
+    assert got["e"] == [None] * 4
+
+
 def test_tiers_one_to_ten(spark):
     clv = spark.createDataFrame([(str(i), float(i)) for i in range(1, 11)], "CustomerID string, Total_CLV_20yr double")
     seg = {r["CustomerID"]: r["CLV_Segment"] for r in value.value_segments(clv).collect()}

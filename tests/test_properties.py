@@ -10,9 +10,11 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from lifevalue.operators import clustering, fitting, matching, value
+from lifevalue.operators import clustering, encoding, fitting, matching, value
+from lifevalue.plans import jobs, pipelines
 from lifevalue.sources import io
 from lifevalue.sources.schemas import PREPARED_ORDERS, STAGED_ORDERS
+from lifevalue.sources.tables import read_table
 from lifevalue.streaming import jobs as stream_jobs
 
 
@@ -95,20 +97,28 @@ def test_ward_clusters_small_input_is_exact(spark):
 def test_kmeans_points_nearest_own_centre(spark):
     df, pts = _points(spark, 200, 3, 7, "R")
     vec = df.select("customer_id", array_to_vector("features").alias("features"))
-    early = vec.limit(20)
-    lab = clustering.kmeans_clusters(early, vec, k=5, seed=42)
-    assert lab.count() == 220
-    assigned = clustering.assign_clusters(early, lab.where("cohort = 'established'").join(vec, "customer_id"))
-    assert assigned.count() == 20
-
-
-def test_cluster_pairs_factorised_and_capped(spark):
-    early = spark.createDataFrame([("E1", 0), ("E2", 1)], "customer_id string, cluster int")
+    labelled = clustering.kmeans_clusters(vec.where("customer_id < 'R0020'"), vec, k=5, seed=42).collect()
+    cluster = {r["customer_id"]: r["cluster"] for r in labelled if r["cohort"] == "established"}
+    names = [f"R{i:04d}" for i in range(200)]
+    own = np.array([cluster[n] for n in names])
+    centres = np.array([pts[own == k].mean(axis=0) for k in range(5)])
+    nearest = ((pts[:, None] - centres[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert (nearest == own).all()
+    assert {r["customer_id"]: r["cluster"] for r in labelled if r["cohort"] == "early"} == {
+        n: cluster[n] for n in names[:20]}
+    old = vec.join(spark.createDataFrame(list(cluster.items()), "customer_id string, cluster int"), "customer_id")
+    assigned = clustering.assign_clusters(vec.where("customer_id < 'R0020'"), old).collect()
+    assert {r["customer_id"]: r["cluster"] for r in assigned} == {n: cluster[n] for n in names[:20]}
+
+
+def test_cluster_pairs_hold_every_pair(spark):
+    early = spark.createDataFrame([("E1", 0), ("E2", 1), ("E3", 2)], "customer_id string, cluster int")
     est = spark.createDataFrame([("R1", 0), ("R2", 0), ("R3", 1)], "customer_id string, cluster int")
-    f = {r[0]: r[2] for r in clustering.cluster_pairs(early, est).collect()}
-    assert f == {"E1": 2, "E2": 1}
-    capped = clustering.cluster_pairs(early, est, max_per_customer=1).collect()
-    assert sorted(tuple(r) for r in capped) == [("E1", "R1"), ("E2", "R3")]
+    rows = clustering.cluster_pairs(early, est).collect()
+    new, old = ([r for r in rows if r["cohort"] == cohort] for cohort in ("early", "established"))
+    pairs = {(e["customer_id"], r["customer_id"]) for e in new for r in old if e["cluster"] == r["cluster"]}
+    assert pairs == {("E1", "R1"), ("E1", "R2"), ("E2", "R3")}
+    assert {r["customer_id"]: r["partners"] for r in rows} == {"E1": 2, "E2": 1, "E3": 0, "R1": 1, "R2": 1, "R3": 1}
 
 
 def test_pca_full_width_keeps_distances(spark):
@@ -122,6 +132,52 @@ def test_pca_full_width_keeps_distances(spark):
     assert np.allclose(d0, d1, atol=1e-8)
 
 
+def test_lookalike_chain_on_small_extract(spark, small_dir):
+    clean, early, established = jobs.lookalike_inputs(spark, small_dir)
+    assert early.count() and established.count()
+    old = {r["customer_id"]: r["features"].toArray() for r in established.collect()}
+    names = sorted(old)
+    vectors = np.array([old[n] for n in names])
+    matches = {r[0]: r[1] for r in matching.nearest_established(early, established).collect()}
+    for row in early.collect():
+        distance = np.sqrt(((vectors - row["features"].toArray()) ** 2).sum(axis=1))
+        mine = np.sqrt(((old[matches[row["customer_id"]]] - row["features"].toArray()) ** 2).sum())
+        assert mine <= distance.min() + 1e-6
+
+
+def test_feature_matrix_vector(spark, small_dir):
+    table = jobs.feature_table(spark, small_dir)
+    rows = encoding.feature_matrix(table).collect()
+    assert len(rows) == table.count()
+    hot = {}
+    for r in encoding.one_hot_long(encoding.prepared_features(table)).where("value = 1").collect():
+        hot[r["customer_id"]] = hot.get(r["customer_id"], 0) + 1
+    for r in rows:
+        indicators = r["features"].toArray()[11:]
+        assert set(indicators) <= {0.0, 1.0}
+        assert indicators.sum() == hot.get(r["customer_id"], 0)
+
+
+def test_tier_changes_swap_with_dates(spark, small_dir):
+    before, after = date(2024, 4, 1), date(2024, 7, 1)
+    forth = {tuple(r) for r in jobs.segment_drift(spark, small_dir, before, after).collect()}
+    back = {(c, b, a) for c, a, b in jobs.segment_drift(spark, small_dir, after, before).collect()}
+    assert forth and forth == back
+    assert jobs.segment_drift(spark, small_dir, after, after).isEmpty()
+
+
+def test_forecast_backtest_counts_real_purchase_days(spark, small_dir):
+    log = spark.read.parquet(f"{small_dir}/warehouse_orders.parquet")
+    events = value.purchase_log(log)
+    rows = jobs.purchase_forecast_backtest(spark, small_dir).collect()
+    known = events.where("purchase_date <= '2023-06-30'").select("customer_id").distinct()
+    days = events.where("purchase_date > '2023-06-30' AND purchase_date <= '2024-06-29'").select(
+        "customer_id", "purchase_date").distinct().join(known, "customer_id").count()
+    assert sum(r["customers"] for r in rows) == known.count()
+    assert sum(r["actual_orders"] for r in rows) == days
+    assert all(r["expected_orders"] >= 0 for r in rows)
+
+
 def test_fit_reaches_same_optimum_from_two_starts(spark, small_dir):
     wo = spark.read.parquet(f"{small_dir}/warehouse_orders.parquet")
     s = value.customer_summary(value.purchase_log(wo)).cache()
@@ -215,8 +271,7 @@ def test_stream_summary_matches_batch(spark, tmp_path, small_dir):
 
 
 def test_plans_use_no_row_python_udf(spark, small_dir):
-    from lifevalue.plans import jobs
-    plan = jobs.clean_orders(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    plan = pipelines.clean_orders(*[read_table(spark, small_dir, t) for t in ("staged_orders", "enterprise_txns")])._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     summary_plan = value.customer_summary(value.purchase_log(
         spark.read.parquet(f"{small_dir}/warehouse_orders.parquet")))._jdf.queryExecution().executedPlan().toString()
@@ -225,7 +280,6 @@ def test_plans_use_no_row_python_udf(spark, small_dir):
 
 
 def test_approx_stage_counts_within_bound(spark, small_dir):
-    from lifevalue.plans import jobs
     exact = {r["stage_no"]: r for r in jobs.stage_counts(spark, small_dir).collect()}
     approx = {r["stage_no"]: r for r in jobs.approx_stage_counts(spark, small_dir).collect()}
     for k, e in exact.items():
@@ -235,7 +289,6 @@ def test_approx_stage_counts_within_bound(spark, small_dir):
 
 
 def test_approx_value_segments_rank_bound(spark, small_dir):
-    from lifevalue.plans import jobs
     exact = {r["CustomerID"]: r for r in jobs.value_segments(spark, small_dir).collect()}
     approx = {r["CustomerID"]: r for r in jobs.approx_value_segments(spark, small_dir).collect()}
     assert exact.keys() == approx.keys()
