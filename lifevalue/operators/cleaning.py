@@ -6,7 +6,9 @@ absolute amount, so every window here is partitioned by
 ``(customer_id, |revenue|)``: the result equals a window over the customer
 sorted by amount, yet a customer with a huge share of the orders is spread
 over as many tasks as it has distinct amounts.  Rows without an amount, or with
-zero, never pair, so each order of these is a group of its own.
+zero, never pair, so each order of these is a group of its own.  The adjacent
+pairing also cuts each amount into ranges of order ids, so that a price that
+one customer pays again and again is spread too.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,6 +19,9 @@ from lifevalue.functions.ids import sanitize_id
 PREPARED_COLUMNS = ["order_id", "customer_id", "order_timestamp", "order_date",
                     "order_revenue", "order_discount_value"]
 
+#: Order ids in one range of a customer's orders of one amount.
+RANGE_IDS = 1_000_000
+
 
 def with_clean_ids(df: DataFrame, col: str = "customer_id") -> DataFrame:
     """Rewrite the id column in place with every ``,`` replaced by ``/``."""
@@ -36,24 +41,37 @@ def _pairing_group():
     return ["customer_id", F.abs(rev), F.when(rev.isNull() | (rev == 0), F.col("order_id"))]
 
 
-def _amount_window():
-    return Window.partitionBy(*_pairing_group()).orderBy("order_id", "order_revenue")
+def _with_neighbours(orders: DataFrame, range_ids: int) -> DataFrame:
+    """Add whether the next and the previous row of the same customer and amount are refunds.
+
+    The first window sees one range of order ids.  The second joins the ranges:
+    it holds only the first and last row of each, while rows that already know
+    both neighbours are spread by order.
+    """
+    rev, order_id, after, before = (F.col(c) for c in ("order_revenue", "order_id", "_next", "_previous"))
+    refund, single = rev < 0, rev.isNull() | (rev == 0)
+    amount = ["customer_id", F.abs(rev)]
+    inner = (Window.partitionBy(*amount, F.when(single, order_id).otherwise(F.floor(order_id / range_ids)))
+             .orderBy("order_id", "order_revenue"))
+    inside = after.isNotNull() & before.isNotNull()
+    # A range's first row goes before its last, also if both are copies of one order.
+    outer = (Window.partitionBy(*amount, F.when(single | inside, order_id))
+             .orderBy("order_id", "order_revenue", after.isNull()))
+    near = orders.withColumns({"_next": F.lead(refund).over(inner), "_previous": F.lag(refund).over(inner)})
+    return near.withColumns({"_next": F.coalesce(after, F.lead(refund).over(outer)),
+                             "_previous": F.coalesce(before, F.lag(refund).over(outer))})
 
 
-def _with_flags(orders: DataFrame) -> DataFrame:
-    """Flag rows over all rows; null revenue forms its own group and is never flagged."""
-    w = _amount_window()
-    rev = F.col("order_revenue")
-    nxt = F.lead(rev).over(w)
-    flagged = F.coalesce(nxt.isNotNull() & ((rev < 0) != (nxt < 0)), F.lit(False))
-    return orders.withColumn("flagged", flagged)
+def _other_sign(neighbour: str):
+    return F.coalesce(F.col(neighbour) != (F.col("order_revenue") < 0), F.lit(False))
 
 
-def flag_credit_memos(orders: DataFrame) -> DataFrame:
+def flag_credit_memos(orders: DataFrame, range_ids: int = RANGE_IDS) -> DataFrame:
     """Add ``flagged``: the next row in the customer's (|revenue|, order_id) order has the
     same amount and the other sign.  Zero counts as non-negative.  Rows with null
     revenue are left out.  ``orders`` must already carry sanitized ids."""
-    return _with_flags(orders).where(F.col("order_revenue").isNotNull())
+    known = _with_neighbours(orders.where(F.col("order_revenue").isNotNull()), range_ids)
+    return known.withColumn("flagged", _other_sign("_next")).drop("_next", "_previous")
 
 
 def cancel_credit_memos(orders: DataFrame, pairing: str = "adjacent") -> DataFrame:
@@ -62,7 +80,7 @@ def cancel_credit_memos(orders: DataFrame, pairing: str = "adjacent") -> DataFra
     ``adjacent`` removes every flagged row and the row right after it, as the
     original job did; ``+ - +`` then loses all three rows.  ``one_to_one``
     cancels the n-th refund of an amount against the n-th sale of it.
-    One window pass over the input; no second scan.
+    The input is read once.
     """
     if pairing == "one_to_one":
         return cancel_credit_memos_one_to_one(orders)
@@ -71,10 +89,10 @@ def cancel_credit_memos(orders: DataFrame, pairing: str = "adjacent") -> DataFra
     return with_cancellation(orders).where(~F.col("cancelled")).drop("cancelled")
 
 
-def with_cancellation(orders: DataFrame) -> DataFrame:
+def with_cancellation(orders: DataFrame, range_ids: int = RANGE_IDS) -> DataFrame:
     """Add ``cancelled``: the row is a flagged row or directly follows one (adjacent pairing)."""
-    drop = F.col("flagged") | F.coalesce(F.lag("flagged").over(_amount_window()), F.lit(False))
-    return _with_flags(orders).withColumn("cancelled", drop).drop("flagged")
+    cancelled = _other_sign("_next") | _other_sign("_previous")
+    return _with_neighbours(orders, range_ids).withColumn("cancelled", cancelled).drop("_next", "_previous")
 
 
 def cancel_credit_memos_one_to_one(orders: DataFrame) -> DataFrame:
@@ -114,7 +132,7 @@ def keep_customers(df: DataFrame, ids: DataFrame, col: str = "customer_id") -> D
 def credit_memo_audit(orders: DataFrame) -> DataFrame:
     """Per customer: rows removed by cancellation, leftover negatives, and the removed amount.
 
-    One window pass marks removed rows and one aggregate counts them.
+    Windows mark removed rows and one aggregate counts them.
     """
     rev = F.col("order_revenue")
     removed = F.col("cancelled")

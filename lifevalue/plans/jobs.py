@@ -119,13 +119,12 @@ def cohort_lists(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning job: read with schemas, clean, write (replacing), report stage counts."""
+    """The cleaning job: read with schemas, clean, write (replacing), and write the stage counts beside it."""
     staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
     out = job_dir(spark, "clean_orders", folder)
     io.write_parquet(pipelines.clean_orders(staged, ent), out)
-    clean = spark.read.schema(PREPARED_ORDERS).parquet(out)
-    pipelines.cleaning_stage_counts(spark, staged, ent, clean)
-    return clean
+    io.write_parquet(pipelines.cleaning_stage_counts(spark, staged, ent), job_dir(spark, "clean_orders_stages", folder))
+    return spark.read.schema(PREPARED_ORDERS).parquet(out)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -544,6 +543,6 @@ def stream_new_customers(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_customer_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Customer model summaries kept current as warehouse orders arrive."""
-    out, ckpt = _stream_dirs(spark, "stream_customer_summary", folder)
+    out, ckpt = _stream_dirs(spark, "stream_purchase_days", folder)
     stream_jobs.run_customer_summary(spark, folder, out, ckpt, pattern="warehouse_orders.parquet")
     return stream_jobs.read_customer_summary(spark, out)

@@ -42,28 +42,30 @@ def clean_orders(staged: DataFrame, enterprise_txns: DataFrame, n_whales: int =
     return cleaning.remove_customers(fixed, excluded_ids(staged, enterprise_txns, n_whales)).select(*CLEAN_COLUMNS)
 
 
-def cleaning_stage_counts(spark, staged: DataFrame, enterprise_txns: DataFrame,
-                          clean: "DataFrame | None" = None, n_whales: int = cohorts.WHALES,
+def cleaning_stage_counts(spark, staged: DataFrame, enterprise_txns: DataFrame, n_whales: int = cohorts.WHALES,
                           approximate: bool = False) -> DataFrame:
     """Rows and customers after each cleaning stage, and customers lost between stages.
 
-    The raw and credit-memo stages come from one pass over the orders marked
-    by ``with_cancellation``; the last stage counts the clean orders.
+    One pass over the marked orders counts each customer's rows; all stages
+    follow from these counts.  ``approximate`` estimates the numbers of
+    customers instead, without grouping the orders by customer.
     """
-    def distinct(col):
-        return F.approx_count_distinct(col, 0.01) if approximate else F.count_distinct(col)
-
-    marked = cleaning.with_cancellation(cleaning.prepare_orders(staged))
-    kept = ~F.col("cancelled")
-    first = marked.agg(F.count(F.lit(1)).alias("r1"), distinct("customer_id").alias("c1"),
-                       F.count_if(kept).alias("r2"),
-                       distinct(F.when(kept, F.col("customer_id"))).alias("c2")).first()
-    if clean is None:
-        clean = clean_orders(staged, enterprise_txns, n_whales)
-    last = clean.agg(F.count(F.lit(1)).alias("r3"), distinct("customer_id").alias("c3")).first()
-    rows = [(1, "raw", first["r1"], first["c1"], 0),
-            (2, "credit_memos_cancelled", first["r2"], first["c2"], first["c1"] - first["c2"]),
-            (3, "customers_excluded", last["r3"], last["c3"], first["c2"] - last["c3"])]
+    marked = cleaning.with_cancellation(cleaning.prepare_orders(staged)).select(
+        "customer_id", F.lit(1).alias("n"), F.when(F.col("cancelled"), 0).otherwise(1).alias("kept"))
+    if not approximate:
+        marked = marked.groupBy("customer_id").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
+    customers = (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else F.count
+    excluded = excluded_ids(staged, enterprise_txns, n_whales)
+    excluded = excluded.select(F.col(excluded.columns[0]).alias("customer_id"), F.lit(True).alias("excluded")).distinct()
+    kept, stays = F.col("kept") > 0, F.col("excluded").isNull()
+    t = marked.join(excluded, "customer_id", "left").agg(
+        F.sum("n").alias("r1"), customers(F.col("customer_id")).alias("c1"),
+        F.sum("kept").alias("r2"), customers(F.when(kept, F.col("customer_id"))).alias("c2"),
+        F.sum(F.when(stays, F.col("kept"))).alias("r3"),
+        customers(F.when(kept & stays, F.col("customer_id"))).alias("c3")).na.fill(0).first()
+    rows = [(1, "raw", t["r1"], t["c1"], 0),
+            (2, "credit_memos_cancelled", t["r2"], t["c2"], t["c1"] - t["c2"]),
+            (3, "customers_excluded", t["r3"], t["c3"], t["c2"] - t["c3"])]
     for r in rows:
         log.info("stage %d %s: %d rows, %d customers, %d lost", *r)
     return spark.createDataFrame(rows, quality.STAGE_SCHEMA)

@@ -41,6 +41,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return rows.withColumns({c: F.when(F.col(c) == EMPTY, "").otherwise(F.col(c)) for c in texts}) if texts else rows
 
 
+def read_database(spark: SparkSession, url: str, table: str, key: str, low: int, high: int, partitions: int = 32,
+                  properties: "dict | None" = None) -> DataFrame:
+    """Read a database table over JDBC, one task for each range of its numeric column ``key``.
+
+    ``low`` and ``high`` only place the ranges; rows beyond them are read too.
+    Filters and column choices on the result reach the database.
+    """
+    return spark.read.jdbc(url, table, column=key, lowerBound=low, upperBound=high, numPartitions=partitions,
+                           properties={"fetchsize": "10000", **(properties or {})})
+
+
 def match_folder(base: str, method: str, run_ts: datetime) -> str:
     """``<base>/matched_customers_<method>_<YYYYmmdd_HHMMSS>``."""
     return f"{base.rstrip('/')}/matched_customers_{method}_{run_ts.strftime('%Y%m%d_%H%M%S')}"

@@ -2,18 +2,17 @@
 
 from datetime import datetime
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from lifevalue.functions.ids import sanitize_id
+from lifevalue.operators import value
 from lifevalue.operators.cohorts import AS_OF, NEW_MONTHS, months_before
 from lifevalue.sources.schemas import STAGED_ORDERS, WAREHOUSE_ORDERS
 
-EPOCH = np.datetime64("1970-01-01", "D")
+#: Keeps a stream's state on the executors' disks rather than in their memory.
+STATE_STORE = {"spark.sql.streaming.stateStore.providerClass":
+               "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
 
 
 def _append_batches(out_dir: str):
@@ -33,22 +32,33 @@ def _source(spark: SparkSession, schema, source: str, pattern: "str | None", max
 
 def _run(stream: DataFrame, out_dir: str, checkpoint: str, output_mode: str = "update",
          available_now: bool = True):
-    """Start the query; with ``available_now`` process what is there and wait for it."""
+    """Start the query; with ``available_now`` process what is there and wait for it.
+
+    The query takes the state store from the session as it starts; the session's own setting is put back.
+    """
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(_append_batches(out_dir))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    q = writer.start()
+    conf = stream.sparkSession.conf
+    own = {k: conf.get(k, None) for k in STATE_STORE}
+    try:
+        for k, v in STATE_STORE.items():
+            conf.set(k, v)
+        q = writer.start()
+    finally:
+        for k, v in own.items():
+            conf.unset(k) if v is None else conf.set(k, v)
     if available_now:
         q.awaitTermination()
     return q
 
 
-def latest_rows(spark: SparkSession, out_dir: str, key: str) -> DataFrame:
+def latest_rows(spark: SparkSession, out_dir: str, *keys: str) -> DataFrame:
     """The current table: for each key, its row from the latest batch."""
     raw = spark.read.parquet(out_dir)
-    cols = [c for c in raw.columns if c not in (key, "batch_id")]
-    best = raw.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
-    return best.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+    cols = [c for c in raw.columns if c not in (*keys, "batch_id")]
+    best = raw.groupBy(*keys).agg(F.max_by(F.struct(*cols), "batch_id").alias("r"))
+    return best.select(*keys, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 # ------------------------------------------------------------- prepared orders
@@ -103,76 +113,21 @@ def read_new_customers(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------- customer summary
 
-SUMMARY_OUT = T.StructType([
-    T.StructField("customer_id", T.StringType()),
-    T.StructField("first", T.DateType()),
-    T.StructField("last", T.DateType()),
-    T.StructField("x", T.LongType()),
-    T.StructField("t_x", T.DoubleType()),
-    T.StructField("litt", T.DoubleType()),
-    T.StructField("sales", T.DoubleType()),
-    T.StructField("sales_x", T.DoubleType()),
-])
-
-SUMMARY_STATE = T.StructType([
-    T.StructField("days", T.ArrayType(T.LongType())),
-    T.StructField("revenue", T.ArrayType(T.DoubleType())),
-])
+def purchase_days_stream(warehouse: DataFrame) -> DataFrame:
+    """Revenue of each customer and purchase day so far.
 
-
-def _update_summary(key, batches, state):
-    """Merge new purchases into the customer's purchase days; emit the new statistics.
-
-    State holds one entry per purchase day, so it is bounded by the calendar,
-    however many orders a customer places.
+    State grows with customers and calendar days, not with orders.
     """
-    days, revs = {}, {}
-    if state.exists:
-        old_days, old_revs = state.get
-        for d, r in zip(old_days, old_revs):
-            days[int(d)] = float(r)
-    for pdf in batches:
-        d = ((pdf["purchase_date"].to_numpy().astype("datetime64[D]") - EPOCH).astype(np.int64))
-        grouped = pd.Series(pdf["revenue"].to_numpy(float)).groupby(d).sum()
-        for day, r in grouped.items():
-            days[int(day)] = days.get(int(day), 0.0) + float(r)
-    order = sorted(days)
-    state.update((order, [days[d] for d in order]))
-    arr = np.array(order, dtype=np.int64)
-    gaps = np.diff(arr)
-    sales = float(sum(days.values()))
-    yield pd.DataFrame({
-        "customer_id": [key[0]],
-        "first": [EPOCH + np.timedelta64(int(arr[0]), "D")],
-        "last": [EPOCH + np.timedelta64(int(arr[-1]), "D")],
-        "x": [len(arr) - 1],
-        "t_x": [float(arr[-1] - arr[0])],
-        "litt": [float(np.log(gaps).sum()) if len(gaps) else 0.0],
-        "sales": [sales],
-        "sales_x": [sales - days[order[0]]],
-    })
-
-
-def customer_summary_stream(warehouse: DataFrame) -> DataFrame:
-    v = F.col("order_value")
-    events = (warehouse.where(v.isNotNull() & ~F.isnan(v) & (v > 0))
-              .select(sanitize_id("cust_code").alias("customer_id"),
-                      F.to_date("order_timestamp").alias("purchase_date"), v.alias("revenue")))
-    return events.groupBy("customer_id").applyInPandasWithState(
-        _update_summary, SUMMARY_OUT, SUMMARY_STATE, "update", GroupStateTimeout.NoTimeout)
+    return value.purchase_log(warehouse).groupBy("customer_id", "purchase_date").agg(F.sum("revenue").alias("revenue"))
 
 
 def run_customer_summary(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          pattern: "str | None" = None, max_files_per_trigger: int = 1,
                          available_now: bool = True):
     src = _source(spark, WAREHOUSE_ORDERS, source, pattern, max_files_per_trigger)
-    return _run(customer_summary_stream(src), out_dir, checkpoint, "update", available_now)
+    return _run(purchase_days_stream(src), out_dir, checkpoint, "update", available_now)
 
 
 def read_customer_summary(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current summaries; ``T_cal`` counts from each first purchase to the latest date seen."""
-    cur = latest_rows(spark, out_dir, "customer_id")
-    end_date = cur.agg(F.max("last")).first()[0]
-    return cur.select("customer_id", "first", "x", "t_x",
-                      F.datediff(F.lit(end_date), F.col("first")).cast("double").alias("T_cal"),
-                      "litt", "sales", "sales_x")
+    return value.customer_summary(latest_rows(spark, out_dir, "customer_id", "purchase_date"))

@@ -52,6 +52,21 @@ def test_flags_follow_amount_order(spark):
     assert flagged == {1: False, 2: True, 3: False, 4: False}
 
 
+@pytest.mark.parametrize("range_ids", [1, 2, 3, 7])
+def test_credit_memos_across_ranges_of_one_price(spark, range_ids):
+    signs = np.random.default_rng(range_ids).choice([1, -1], 40, p=[0.7, 0.3])
+    rows = [(i // 2 * 3 if i % 5 else i // 2 * 3 + 1, "C1", Decimal(int(20 * s))) for i, s in enumerate(signs)]
+    rows += rows[:9] * 2
+    df = spark.createDataFrame(rows, "order_id long, customer_id string, order_revenue decimal(18,2)")
+    ordered = sorted((o, r) for o, _, r in rows)
+    differs = [(a[1] < 0) != (b[1] < 0) for a, b in zip(ordered, ordered[1:])]
+    flagged = sorted((*row, f) for row, f in zip(ordered, [*differs, False]))
+    cancelled = sorted((*row, a or b) for row, a, b in zip(ordered, [*differs, False], [False, *differs]))
+    columns = ["order_id", "order_revenue"]
+    assert sorted(map(tuple, cleaning.flag_credit_memos(df, range_ids).select(*columns, "flagged").collect())) == flagged
+    assert sorted(map(tuple, cleaning.with_cancellation(df, range_ids).select(*columns, "cancelled").collect())) == cancelled
+
+
 def test_replace_negative_keeps_zero_and_null(spark):
     out = _revs(cleaning.replace_negative_revenue(_orders(spark, [-15, 0, None, 7])))
     assert [r for _, r in out] == [1.0, 0.0, None, 7.0]

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 from glob import glob
+from unittest.mock import Mock
 
 import pytest
 
@@ -42,3 +43,11 @@ def test_validation_fails_on_bad_extracts(spark):
         quality.validate_table(spark.createDataFrame([], schema))
     with pytest.raises(Exception):
         quality.validate_table(spark.createDataFrame([(1, "a", datetime(2024, 1, 1), -2.0)], schema))
+
+
+def test_database_read_is_cut_into_ranges():
+    session = Mock()
+    io.read_database(session, "jdbc:any", "orders", "order_id", 1, 900, partitions=9, properties={"user": "reader"})
+    session.read.jdbc.assert_called_once_with(
+        "jdbc:any", "orders", column="order_id", lowerBound=1, upperBound=900, numPartitions=9,
+        properties={"fetchsize": "10000", "user": "reader"})

@@ -256,10 +256,14 @@ def test_stream_restart_loses_and_repeats_nothing(spark, tmp_path, small_dir):
     assert got.select("order_id", "first_loaded_at").exceptAll(want).count() == 0
 
 
-def test_stream_summary_matches_batch(spark, tmp_path, small_dir):
+def test_stream_summary_matches_batch_after_restart(spark, tmp_path, small_dir):
     wo = spark.read.parquet(f"{small_dir}/warehouse_orders.parquet")
-    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
-    stream_jobs.run_customer_summary(spark, small_dir, out, ckpt, pattern="warehouse_orders.parquet")
+    src, out, ckpt = tmp_path / "src", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    for part in (2, 0, 1):  # out of order
+        wo.where(F.pmod(F.year("order_timestamp"), F.lit(3)) == part).coalesce(1).write.parquet(str(src / f"part{part}"))
+        for f in glob.glob(str(src / f"part{part}" / "*.parquet")):
+            os.rename(f, str(src / f"load{part}.parquet"))
+        stream_jobs.run_customer_summary(spark, str(src), out, ckpt, pattern="load*.parquet")
     got = {r["customer_id"]: r for r in stream_jobs.read_customer_summary(spark, out).collect()}
     want = {r["customer_id"]: r for r in value.customer_summary(value.purchase_log(wo)).collect()}
     assert got.keys() == want.keys()
