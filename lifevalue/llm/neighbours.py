@@ -197,7 +197,11 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id", vect
             return empty
         return pa.table([pa.array(np.concatenate(c)) for c in zip(*out, strict=True)], names=empty.column_names)
 
-    found = (asked.groupBy("shard").cogroup(index.groupBy("shard"))
+    # A crowded bucket is cut into parts; a query that visits it meets each of them.
+    parts = index.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD)).alias("parts"))
+    index = index.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
+    asked = asked.join(parts, "shard").withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    found = (asked.drop("parts").groupBy("shard", "part").cogroup(index.groupBy("shard", "part"))
              .applyInArrow(search, "query_id long, vec_id long, score double")
              .groupBy("query_id", "vec_id").agg(F.max("score").alias("score")))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
