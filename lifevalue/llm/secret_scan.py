@@ -30,17 +30,25 @@ class Rule(NamedTuple):
     least: int = 0
 
 
+#: Whatever lies between a key's first line and its last, but no other key's first line.
+TO_KEY_END = (r"[^-]*+(?:-(?!----BEGIN |----END [A-Z ]{0,20}PRIVATE KEY-----)[^-]*+)*+"
+              r"-----END [A-Z ]{0,20}PRIVATE KEY-----")
+#: The rest of a key without a last line: header lines, then base64 with plain or escaped line breaks.  Other signs,
+#: such as quotes between the lines of a source string, belong to it if a long run of base64 follows.
+KEY_TEXT = (r"""(?:(?:\s|\\+[nr]|["'+])*[A-Z][A-Za-z0-9-]{0,40}:[^\n\\]*)*[A-Za-z0-9+/=\s\\]*"""
+            r"(?:[^A-Za-z0-9]{1,12}[A-Za-z0-9+/=]{16,}[A-Za-z0-9+/=\s\\]*)*")
+
 #: In the order in which spans of one start are listed.
 RULES = (
     Rule("assign", r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
          re.IGNORECASE | re.ASCII, 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 0, 24),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,20}}PRIVATE KEY-----(?:{TO_KEY_END}|{KEY_TEXT})"),
     Rule("source_host", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
-    Rule("url_login", r"[a-z]{3,10}://[^\s:/@]{1,64}:[^\s:/@]{3,64}@[A-Za-z0-9.-]+"),
+    Rule("url_login", r"[a-z]{3,10}://[^\s:/@]+:[^\s:/@]{3,}@[A-Za-z0-9.-]+"),
 )
 
 #: A part of an expression that can stand for more strings than this is treated as unknown.
