@@ -2,7 +2,9 @@
 
 The nearest vectors are those with the largest inner products.  Each hash
 table projects directions of vectors on a few Gaussian ones and cuts every
-projection into slots; a vector's bucket is its combination of slots.
+projection into slots; a vector's bucket is its combination of slots.  Vectors
+of different ranges of length have buckets of their own, so that a vector's
+length says little about its place.
 
 Every query is first compared with a sample, which gives it a full list of
 neighbours.  The last one in the list bounds the cosine that a nearer vector of
@@ -13,6 +15,7 @@ with the wanted probability.  A short visit for very near vectors comes before,
 as it can raise the bound.  All products are exact.
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -33,6 +36,8 @@ REACH = 0.97
 SAMPLE = 2_000
 #: Vectors that one task holds at a time, about.
 SHARD = 20_000
+#: Longest to shortest vector of a range of length.
+RANGE = 1.25
 #: Cosine of the neighbours that the first visit looks for, and the chance with which it may miss them.
 NEAR, MISSED = 0.9, 0.5
 FOUND = "query_id long, vec_id long, score double"
@@ -238,7 +243,7 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id", vect
     square = F.aggregate("v", F.lit(0.0), lambda a, x: a + x.cast("double") * x.cast("double"))
     kept = saved(rows.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= k + 1)
                  .withColumn("length", F.least(F.greatest(F.sqrt(square), F.lit(1e-300)), F.lit(1e300)))
-                 .withColumn("range", F.lit(0)), "candidates")
+                 .withColumn("range", F.rint(F.log("length") / math.log(RANGE)).cast("int")), "candidates")
     # Copies come last, so that they are in the sample only if there is room for all different vectors.
     sample = kept.orderBy("copy", F.xxhash64("vec_id"), "vec_id").limit(max(SAMPLE, k + 1)).select("vec_id", "v").toArrow()
     ids, x = sample["vec_id"].to_numpy(), matrix(sample["v"])
