@@ -225,7 +225,8 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id", vect
 
     ``is_query`` is a condition on ``vec_id``, the key.  Returns ``query_id``, ``rank``
     from 1, ``vec_id`` and ``score``, computed in double precision; equal
-    scores go by the smaller key.  A query is never its own neighbour.
+    scores go by the smaller key.  A query is never its own neighbour.  Every
+    query gets ``k`` rows, or all other vectors if there are fewer.
 
     Rows with a null key, and vectors that are null, zero, or hold null or
     non-finite components take no part.  Of equal vectors only the ``k + 1``
