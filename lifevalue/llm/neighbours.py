@@ -232,11 +232,12 @@ def nearest(vectors: DataFrame, is_query, k: int = 20, key: str = "vec_id", vect
     non-finite components take no part.  Of equal vectors only the ``k + 1``
     with the smallest keys can be among the nearest, and only those are
     searched; each is still a query if it qualifies.  Repeated rows count
-    once.  Vectors shorter than the longest take no part.  Other columns are
-    ignored; a table without queries or candidates gives no rows.
+    once.  Only vectors of the most frequent width take part, the larger one
+    if two are equally frequent.  Other columns are ignored; a table without
+    queries or candidates gives no rows.
     """
-    rows = saved(usable(vectors, key, vector), "vectors")
-    width = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("width")).first()
+    rows = saved(usable(vectors, key, vector).dropDuplicates(), "vectors")
+    width = rows.groupBy(F.size("v").alias("width")).count().orderBy(F.desc("count"), F.desc("width")).first()
     if not width:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     rows = rows.where(F.size("v") == width["width"])
