@@ -40,18 +40,19 @@ def byte_tokenizer(path: str):
 
     It gives the same ids several times faster.  Such files write each byte as
     one printable character: printable Latin-1 bytes as themselves, the others,
-    in order, from U+0100 on.  Ids follow the order of merges.
+    in order, from U+0100 on.  Ids follow the order of merges.  Added tokens
+    keep their own ids.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
         content = json.load(f)
-    special = {t["content"] for t in content.get("added_tokens", ())}
+    special = {t["content"]: t["id"] for t in content.get("added_tokens", ())}
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class Packer:
@@ -190,7 +191,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers=TIERS, key: str = "doc
                                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
                                     ("tier", pa.int32()), ("step_group", pa.int64()))])
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(content.as_py() or "", disallowed_special=()), 0).astype("<u4")
+                ids = np.append(encode(content.as_py() or "", allowed_special="all"), 0).astype("<u4")
                 held[serial] = name, ids
                 whole = len(ids) // longest * longest
                 full += [[(serial, at, longest)] for at in range(0, whole, longest)]
