@@ -64,7 +64,8 @@ def script_of() -> np.ndarray:
 
 def letters(texts: list):
     """Words (runs of letters) of lower-cased texts: trigram hash and script of each letter, word and text bounds."""
-    codes, begin = code_points([(text or "").lower() for text in texts])
+    # The one capital whose lower case has two code points would shift all positions after it.
+    codes, begin = code_points([(text or "").replace("\u0130", "i").lower() for text in texts])
     script = script_of()[codes]
     plain = np.where(script > 0, codes, 0).astype(np.uint32)
     before = np.concatenate([np.zeros(1, np.uint32), plain[:-1]])
@@ -166,26 +167,35 @@ def label_words(texts: list, model: LanguageModel, switch: float = SWITCH):
     return start, end, decode(scores, first, switch), first
 
 
+def span_words(label: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last word of each span: neighbouring words of one language in one text."""
+    first = np.flatnonzero((np.diff(label, prepend=-1) != 0) | (np.diff(row, prepend=-1) != 0))
+    return first, np.append(first, len(label))[1:] - 1
+
+
 def language_spans(text: str, model: LanguageModel, switch: float = SWITCH) -> list[tuple[str, int, int]]:
     """``(language, start, end)`` of each span of one text, ends exclusive."""
     start, end, label, _ = label_words([text], model, switch)
-    turns = np.flatnonzero(np.diff(label, prepend=-1))
-    ends = [*(turns[1:] - 1), len(label) - 1]
-    return [(model.languages[label[a]], int(start[a]), int(end[b])) for a, b in zip(turns, ends, strict=False)]
+    words = zip(*span_words(label, np.zeros(len(label), np.int64)), strict=True)
+    return [(model.languages[label[a]], int(start[a]), int(end[b])) for a, b in words]
 
 
 def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: str = "text",
             switch: float = SWITCH) -> DataFrame:
-    """Name the main language of every whole text.
+    """Name the main language of every whole text, and the language of each of its spans.
 
     Returns the key, ``lang_pred`` and ``score``, the share of the text's
-    letters in words of that language.  A null text, one without a letter, and
-    any text under a model without languages is ``und`` with score 0.  Rows
+    letters in words of that language, and ``spans``: an array of ``(language,
+    start, end)`` in order; positions are code points, ends exclusive.  A null
+    text, one without a letter, and any text under a model without languages
+    is ``und`` with score 0 and has no spans.  Rows
     are handled one by one, so repeated rows give repeated results; other
     columns are ignored; ties go to the first language in code-point order.
     """
     schema = T.StructType([docs.schema[key], T.StructField("lang_pred", T.StringType()),
-                           T.StructField("score", T.DoubleType())])
+                           T.StructField("score", T.DoubleType()), T.StructField("spans", T.ArrayType(T.StructType([
+                               T.StructField("language", T.StringType()), T.StructField("start", T.LongType()),
+                               T.StructField("end", T.LongType())])))])
     names = np.array([*model.languages, "und"], object)
     characters = max(250_000, 32_000_000 // max(4, len(model.languages)))
 
@@ -193,16 +203,28 @@ def predict(docs: DataFrame, model: LanguageModel, key: str = "doc_id", text: st
         for batch in batches:
             texts = batch.column(1).to_pylist()
             langs, scores = [], []
+            sizes, spans = [np.zeros(1, np.int64)], [np.zeros((3, 0), np.int64)]
             for a, b in slices(texts, characters):
                 found = np.zeros((b - a, max(1, len(model.languages))))
                 if model.languages:
                     start, end, word, first = label_words(texts[a:b], model, switch)
                     row = np.repeat(np.arange(b - a), np.diff(first))
+                    begin = np.cumsum([0, *(len(text or "") + 1 for text in texts[a:b])])
+                    one, last = span_words(word, row)
+                    spans.append(np.stack([word[one], start[one] - begin[row[one]], end[last] - begin[row[one]]]))
+                    sizes.append(np.bincount(row[one], minlength=b - a))
                     found = np.bincount(row * found.shape[1] + word, end - start, found.size).reshape(found.shape)
+                else:
+                    sizes.append(np.zeros(b - a, np.int64))
                 total = found.sum(axis=1)
                 langs += names[np.where(total > 0, found.argmax(axis=1), len(model.languages))].tolist()
                 scores += (found.max(axis=1) / np.maximum(total, 1)).tolist()
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(langs, pa.string()),
-                                              pa.array(scores, pa.float64())], names=[key, "lang_pred", "score"])
+            language, start, end = np.concatenate(spans, axis=1).astype(np.int64)
+            parts = pa.StructArray.from_arrays([pa.array(names, pa.string()).take(pa.array(language)), pa.array(start),
+                                                pa.array(end)], names=["language", "start", "end"])
+            bounds = pa.array(np.cumsum(np.concatenate(sizes)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
+                 pa.ListArray.from_arrays(bounds, parts)], names=[key, "lang_pred", "score", "spans"])
 
     return docs.select(key, text).mapInArrow(label, schema)
