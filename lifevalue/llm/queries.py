@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lifevalue.llm import (chat, context_tree, language, mixing, near_duplicates, neighbours, packing, quality, rules,
-                           secret_scan)
+from lifevalue.llm import (chat, codebooks, context_tree, decontamination, filter_audit, language, mixing, near_duplicates,
+                           neighbours, packing, quality, rules, secret_scan)
 from lifevalue.llm.tables import folded
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -110,3 +110,41 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("secrets", lambda s: s["kind"].isin("assign", "access", "hex"))
     return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("secrets")).alias("spans"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from every source, in each order of applying them.
+
+    The filters, by letter: short texts, texts of few different words, many
+    capitals, markup characters, and texts of an earlier document.
+    """
+    text = F.coalesce(F.col("text"), F.lit(""))
+    docs = table(spark, folder, "documents").select(
+        "doc_id", F.coalesce("source", F.lit("")).alias("part"), text.alias("text"),
+        F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+"), F.lit(0)).alias("words"))
+    judged = docs.select(
+        "doc_id", "part", "text", (F.size("words") < 200).alias("A"),
+        (100 * F.size(F.array_distinct("words")) < 50 * F.size("words")).alias("B"),
+        (100 * F.regexp_count("text", F.lit("[A-Z]")) > 2 * F.length("text")).alias("C"),
+        F.col("text").rlike(r"[#$%&*|]").alias("D"))
+    labels = table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    judged = filter_audit.with_repeats(judged, "doc_id", "text", "E").join(labels, "doc_id", "left")
+    found = filter_audit.audit(judged, list("ABCDE"), "part", ("good", "toxic"))
+    return found.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A four-byte code for every vector, and how far off the codes are."""
+    found = codebooks.compress(table(spark, folder, "embeddings"))
+    digits = F.transform("code", lambda c: F.lpad(F.lower(F.hex(c)), 2, "0"))
+    return found.withColumn("code", F.array_join(digits, ""))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document lie in passages of test items, and of which items."""
+    found = decontamination.find_items(table(spark, folder, "documents"), table(spark, folder, "benchmark"), keep=["doc_id"])
+    hit = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    names = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("row.doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(names, 256).alias("items_sha256"), (F.size("spans") > 0).alias("contaminated"))
