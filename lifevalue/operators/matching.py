@@ -1,15 +1,16 @@
 """Look-alike matching: PCA projection, nearest established customer, borrowed history.
 
-Exact nearest-neighbour search is a blocked all-pairs scan: early customers
-are hashed into blocks of at most ``early_block`` rows and established ones
-into blocks of at most ``ref_block`` rows; every (early block, established
-block) pair meets in one ``cogroup`` task that keeps only the best candidate
-of each early customer, and a final ``min`` per early customer reduces the
-candidates.  No pair list is ever materialised and no task holds more than
-two blocks.  The approximate search visits only the established customers of
-the few k-means cells nearest to each early customer (an inverted-file index).
+Established customers are cut into cells around some of them.  A search
+compares an early customer with the members of its nearest cell first.  No
+member of another cell can be nearer than the distance to that cell's centre
+less its radius, so the exact search then visits only cells where this falls
+below the distance already found.  The approximate search visits a fixed number
+of nearest cells instead.  Members and visitors of a crowded cell are cut into
+blocks that meet in ``cogroup`` tasks, each keeping one candidate for an early
+customer.  No pair list is ever materialised.
 """
 
+import logging
 import math
 
 import numpy as np
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+log = logging.getLogger(__name__)
+
 CANDIDATE_SCHEMA = T.StructType([
     T.StructField("early_id", T.StringType()),
     T.StructField("dist", T.DoubleType()),
@@ -53,14 +56,12 @@ def best_in_block(early: pd.DataFrame, ref: pd.DataFrame, chunk: int = 256, deci
         en = (e * e).sum(axis=1)
         d2 = en[:, None] + rn[None, :] - 2.0 * (e @ R.T)
         best = d2.min(axis=1)
-        tol = 1e-9 * (en + rn.max()) + 1e-12
-        for i in range(len(e)):
-            cand = np.nonzero(d2[i] <= best[i] + tol[i] + 1e-6)[0]
-            diff = R[cand] - e[i]
-            exact = np.round(np.sqrt((diff * diff).sum(axis=1)), decimals)
-            order = np.lexsort((rid[cand].astype(str), exact))
-            out_d[s + i] = exact[order[0]]
-            out_r[s + i] = rid[cand][order[0]]
+        row, cand = np.nonzero(d2 <= (best + 1e-9 * (en + rn.max()) + 1e-6)[:, None])
+        diff = R[cand] - e[row]
+        exact = np.round(np.sqrt((diff * diff).sum(axis=1)), decimals)
+        order = np.lexsort((rid[cand].astype(str), exact, row))
+        first = order[np.flatnonzero(np.diff(row[order], prepend=-1))]
+        out_d[s:s + chunk], out_r[s:s + chunk] = exact[first], rid[cand[first]]
     return pd.DataFrame({"early_id": early["id"].to_numpy(), "dist": out_d, "ref_id": out_r})
 
 
@@ -69,27 +70,102 @@ def _reduce_candidates(cand: DataFrame) -> DataFrame:
     return best.select(F.col("early_id").alias(MATCH_COLUMNS[0]), F.col("b.ref_id").alias(MATCH_COLUMNS[1]))
 
 
+def _no_matches(early: DataFrame) -> DataFrame:
+    return early.where(F.lit(False)).select(*[F.col("id").alias(c) for c in MATCH_COLUMNS])
+
+
+def _compared(visits: DataFrame, members: DataFrame, early_block: int, ref_block: int) -> DataFrame:
+    """The best member of each visited cell: ``visits`` and ``members`` hold ``id, v, cell``.
+
+    A crowded cell is cut into blocks on both sides, so none lands in one task.
+    """
+    def blocks(df, rows, name):
+        return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / rows).alias(name))
+
+    plan = blocks(visits, early_block, "eb_n").join(blocks(members, ref_block, "rb_n"), "cell")
+
+    def dealt(df, own, other):
+        return (df.join(plan, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_n")))
+                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_n") - 1)))
+                .select("id", "v", "cell", "eb", "rb"))
+
+    return (dealt(visits, "eb", "rb").groupBy("cell", "eb", "rb")
+            .cogroup(dealt(members, "rb", "eb").groupBy("cell", "eb", "rb"))
+            .applyInPandas(lambda a, b: best_in_block(a, b), CANDIDATE_SCHEMA))
+
+
+def _gaps(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Squared distances to all centres, and a bound of their rounding errors."""
+    xn, cn = (x * x).sum(axis=1)[:, None], (centres * centres).sum(axis=1)
+    return xn + cn - 2.0 * x @ centres.T, 1e-11 * (xn + cn)
+
+
+def _chunks(v: pd.Series, centres: np.ndarray):
+    """Vectors of a batch, so many at a time that their distances to all centres stay small."""
+    rows = max(1, 4_000_000 // len(centres))
+    for start in range(0, len(v), rows):
+        yield slice(start, start + rows), np.vstack(v.iloc[start:start + rows].to_numpy())
+
+
 def nearest_established(early: DataFrame, established: DataFrame, id_col: str = "customer_id",
-                        vec_col: str = "features", early_block: int = 4096, ref_block: int = 32768) -> DataFrame:
+                        vec_col: str = "features", cells: "int | None" = None, early_block: int = 4096,
+                        ref_block: int = 32768) -> DataFrame:
     """Exact nearest established customer of every early customer (donors may repeat).
 
     Distances equal after rounding to 9 decimals tie, and the smaller id wins.
     Established customers with one vector are searched once, under their smallest id.
+    There are ``cells`` cells, by default twice the square root of the number
+    of established customers, each around a customer that a hash picks.  The
+    share of pairs that were compared is logged; it falls as cells get smaller.
     """
     e = _as_array(early, id_col, vec_col)
     r = _as_array(established, id_col, vec_col).groupBy("v").agg(F.min("id").alias("id")).checkpoint()
-    n_e, n_r = e.count(), r.count()
-    if n_e == 0 or n_r == 0:
-        return e.where(F.lit(False)).select(F.col("id").alias(MATCH_COLUMNS[0]),
-                                            F.col("id").alias(MATCH_COLUMNS[1]))
-    be, br = max(1, math.ceil(n_e / early_block)), max(1, math.ceil(n_r / ref_block))
-    e = e.withColumn("eb", F.pmod(F.xxhash64("id"), F.lit(be))).withColumn(
-        "rb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(br - 1).cast("long"))))
-    r = r.withColumn("rb", F.pmod(F.xxhash64("id"), F.lit(br))).withColumn(
-        "eb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(be - 1).cast("long"))))
-    cand = (e.groupBy("eb", "rb").cogroup(r.groupBy("eb", "rb"))
-            .applyInPandas(lambda a, b: best_in_block(a, b), CANDIDATE_SCHEMA))
-    return _reduce_candidates(cand)
+    n_r = r.count()
+    if n_r == 0 or e.isEmpty():
+        return _no_matches(e)
+    picked = r.orderBy(F.xxhash64("id"), "id").limit(cells or 2 * math.isqrt(n_r)).select("v").collect()
+    centres = np.array([row["v"] for row in picked])
+
+    @F.pandas_udf("cell int, gap double")
+    def placed(v: pd.Series) -> pd.DataFrame:
+        cell, gap = np.empty(len(v), np.int32), np.empty(len(v))
+        for rows, x in _chunks(v, centres):
+            cell[rows] = _gaps(x, centres)[0].argmin(axis=1)
+            gap[rows] = np.sqrt(((x - centres[cell[rows]]) ** 2).sum(axis=1))
+        return pd.DataFrame({"cell": cell, "gap": gap})
+
+    members = r.withColumn("p", placed("v")).select("id", "v", "p.cell", "p.gap").checkpoint()
+    radius, size = np.full(len(centres), -np.inf), np.zeros(len(centres))
+    for row in members.groupBy("cell").agg(F.max("gap").alias("radius"), F.count(F.lit(1)).alias("n")).collect():
+        radius[row["cell"]], size[row["cell"]] = row["radius"], row["n"]
+
+    @F.pandas_udf("int")
+    def nearest_cell(v: pd.Series) -> pd.Series:
+        return pd.Series(np.concatenate([np.where(size > 0, _gaps(x, centres)[0], np.inf).argmin(axis=1)
+                                         for _, x in _chunks(v, centres)]))
+
+    @F.pandas_udf("array<int>")
+    def near_cells(v: pd.Series, seen: pd.Series, dist: pd.Series) -> pd.Series:
+        """Cells that may hold a member as near as ``dist``, except the one already seen."""
+        out = []
+        for rows, x in _chunks(v, centres):
+            gaps, error = _gaps(x, centres)
+            least = np.sqrt(np.maximum(gaps - error, 0.0)) - radius * (1 + 1e-12)
+            near = least <= dist.to_numpy()[rows, None] * (1 + 1e-12) + 1e-8
+            near[np.arange(len(x)), seen.to_numpy()[rows]] = False
+            out.extend(np.flatnonzero(row).astype(np.int32) for row in near)
+        return pd.Series(out)
+
+    first = e.withColumn("cell", nearest_cell("v")).checkpoint()
+    found = _compared(first, members, early_block, ref_block).checkpoint()
+    best = found.groupBy("early_id").agg(F.min("dist").alias("dist"))
+    others = (first.join(best, F.col("id") == F.col("early_id"))
+              .select("id", "v", F.explode(near_cells("v", "cell", "dist")).alias("cell")).checkpoint())
+    visited = first.select("cell").unionByName(others.select("cell")).groupBy("cell").count().collect()
+    pairs = sum(row["count"] * size[row["cell"]] for row in visited)
+    n_e = first.count()
+    log.info("compared %.3f%% of %d x %d pairs", 100 * pairs / (n_e * n_r), n_e, n_r)
+    return _reduce_candidates(found.unionByName(_compared(others, members, early_block, ref_block)))
 
 
 def approx_nearest_established(early: DataFrame, established: DataFrame, id_col: str = "customer_id",
@@ -100,49 +176,31 @@ def approx_nearest_established(early: DataFrame, established: DataFrame, id_col:
     Established customers are grouped into ``cells`` k-means cells, by default
     the square root of their number, so that cells and their members grow
     alike; a billion customers make 32,000 centres.  Each early customer is
-    compared with the members of its ``probes`` nearest cells only.  Crowded
-    cells are cut into blocks on both sides, so none lands in one task.  Every
+    compared with the members of its ``probes`` nearest cells only.  Every
     early customer gets a donor whenever one exists.
     """
     e = _as_array(early, id_col, vec_col)
     r = _as_array(established, id_col, vec_col).groupBy("v").agg(F.min("id").alias("id")).checkpoint()
     n_r = r.count()
     if n_r == 0 or e.isEmpty():
-        return e.where(F.lit(False)).select(F.col("id").alias(MATCH_COLUMNS[0]),
-                                            F.col("id").alias(MATCH_COLUMNS[1]))
+        return _no_matches(e)
     rv = r.withColumn("features", array_to_vector(F.col("v")))
     model = KMeans(k=cells or max(2, math.isqrt(n_r)), seed=seed, maxIter=10, featuresCol="features",
                    predictionCol="cell").fit(rv)
     members = model.transform(rv).select("id", "v", F.col("cell").cast("int")).checkpoint()
     filled = np.array(sorted(row["cell"] for row in members.select("cell").distinct().collect()))
-    centers = np.array(model.clusterCenters())[filled]
-    norms = (centers * centers).sum(axis=1)
+    centres = np.array(model.clusterCenters())[filled]
 
     @F.pandas_udf("array<int>")
     def nearest_cells(v: pd.Series) -> pd.Series:
         found = []
-        for start in range(0, len(v), 256):
-            x = np.vstack(v.iloc[start:start + 256].to_numpy())
-            order = np.argsort(norms - 2.0 * x @ centers.T, axis=1, kind="stable")
+        for _, x in _chunks(v, centres):
+            order = np.argsort(_gaps(x, centres)[0], axis=1, kind="stable")
             found.extend(filled[order[:, :probes]].astype(np.int32))
         return pd.Series(found)
 
     visits = e.withColumn("cell", F.explode(nearest_cells("v"))).checkpoint()
-
-    def blocks(df, rows, name):
-        return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / rows).alias(name))
-
-    plan = blocks(visits, early_block, "eb_n").join(blocks(members, ref_block, "rb_n"), "cell")
-
-    def dealt(df, own, other):
-        return (df.join(plan, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_n")))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_n") - 1)))
-                .select("id", "v", "cell", "eb", "rb"))
-
-    cand = (dealt(visits, "eb", "rb").groupBy("cell", "eb", "rb")
-            .cogroup(dealt(members, "rb", "eb").groupBy("cell", "eb", "rb"))
-            .applyInPandas(lambda a, b: best_in_block(a, b), CANDIDATE_SCHEMA))
-    return _reduce_candidates(cand)
+    return _reduce_candidates(_compared(visits, members, early_block, ref_block))
 
 
 def pca_project(early: DataFrame, established: DataFrame, k: int = 100, id_col: str = "customer_id",
@@ -152,11 +210,13 @@ def pca_project(early: DataFrame, established: DataFrame, k: int = 100, id_col:
     The components along which the early cohort varies are kept, at most ``k``:
     any others are arbitrary directions that would still change distances.
     Returns ``(early_proj, established_proj, k_used)`` with the projection in
-    ``vec_col``.
+    ``vec_col``.  Without early customers there is nothing to fit, and vectors
+    stay as they are.
     """
     first = early.select(vec_col).first()
     if first is None:
-        raise ValueError("PCA needs at least one early customer")
+        row = established.select(vec_col).first()
+        return (*[df.select(id_col, vec_col) for df in (early, established)], len(row[0]) if row else 0)
     width = len(first[0])
     scaler = StandardScaler(withMean=True, withStd=False, inputCol=vec_col, outputCol="_centred").fit(early)
     ce = scaler.transform(early)

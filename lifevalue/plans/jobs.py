@@ -7,7 +7,7 @@ they wrote, read back, so the caller never recomputes the whole chain.
 """
 
 import logging
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -424,19 +424,25 @@ PCA_COMPONENTS = 100
 WARD_COMPONENTS = 50
 
 
-def lookalike_inputs(spark: SparkSession, folder: str, k: int = PCA_COMPONENTS):
+def lookalike_inputs(spark: SparkSession, folder: str, k: int = PCA_COMPONENTS, as_of: "datetime | None" = None):
     """Clean orders, the encoded matrix split by cohort and projected on the early cohort's
-    principal components: ``(clean, early_proj, established_proj)``."""
-    staged = _t(spark, folder, "staged_orders")
+    principal components: ``(clean, early_proj, established_proj)``.
+
+    With ``as_of`` only orders and line items from before that time count, and
+    customers are new as seen from then.  Either cohort may be empty.
+    """
+    staged, lines = _t(spark, folder, "staged_orders"), _t(spark, folder, "order_lines")
+    if as_of is not None:
+        past = F.col("order_timestamp") < F.lit(str(as_of)).cast("timestamp_ntz")
+        staged, lines = staged.where(past), lines.where(past)
     clean_path = run_dir(spark, "clean_orders")
     io.write_parquet(pipelines.clean_orders(staged, _t(spark, folder, "enterprise_txns")), clean_path)
     clean = spark.read.schema(PREPARED_ORDERS).parquet(clean_path)
-    feats = pipelines.customer_feature_table(_t(spark, folder, "member_profiles"), staged,
-                                             _t(spark, folder, "order_lines"), clean)
+    feats = pipelines.customer_feature_table(_t(spark, folder, "member_profiles"), staged, lines, clean)
     feat_path = run_dir(spark, "customer_features")
     io.write_parquet(feats, feat_path)
     matrix = encoding.feature_matrix(spark.read.parquet(feat_path)).checkpoint()
-    early_ids = pipelines.early_customer_ids(staged)
+    early_ids = pipelines.early_customer_ids(staged, as_of or cohorts.AS_OF)
     early = matrix.join(early_ids, "customer_id", "left_semi")
     established = matrix.join(early_ids, "customer_id", "left_anti")
     e_proj, r_proj, k_used = matching.pca_project(early, established, k)
@@ -457,13 +463,31 @@ def lookalike_matches(spark: SparkSession, folder: str):
 
 def lookalike_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Clean orders plus each new customer's borrowed look-alike history; without new customers, clean orders."""
-    staged = _t(spark, folder, "staged_orders")
-    if pipelines.early_customer_ids(staged).isEmpty():
-        return pipelines.clean_orders(staged, _t(spark, folder, "enterprise_txns"))
     clean, matches = lookalike_matches(spark, folder)
     return matching.augment_orders(clean, matching.borrow_history(clean, matches))
 
 
+def lookalike_backtest(spark: SparkSession, folder: str, as_of: datetime = datetime(2023, 7, 1)) -> DataFrame:
+    """Does a look-alike's history improve the forecast of a new customer's orders?
+
+    Matching and both forecasts see only what was known at ``as_of``; the year
+    after it shows what customers really ordered.  The mean absolute errors of
+    both forecasts are logged.
+    """
+    clean, early, established = lookalike_inputs(spark, folder, as_of=as_of)
+    matches = matching.nearest_established(early, established).checkpoint()
+    kept = cleaning.cancel_credit_memos(cleaning.prepare_orders(_t(spark, folder, "staged_orders")))
+    result = fitting.lookalike_backtest(value.orders_purchase_log(clean), matches, value.orders_purchase_log(kept),
+                                        as_of.date() - timedelta(days=1))
+    out = run_dir(spark, "lookalike_backtest")
+    io.write_parquet(result, out)
+    result = spark.read.schema(result.schema).parquet(out)
+    errors = result.agg(*[F.avg(F.abs(F.col(c) - F.col("actual_orders"))).alias(c)
+                          for c in ("own_forecast", "borrowed_forecast")]).first()
+    log.info("mean absolute error of forecasts: own history %s, with a look-alike's %s", *errors)
+    return result
+
+
 def end_to_end_clv(spark: SparkSession, folder: str) -> DataFrame:
     """Clean, match, borrow, then fit and score the value model on the augmented orders."""
     augmented = lookalike_orders(spark, folder)
@@ -481,6 +505,22 @@ def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.kmeans_clusters(e, r)
 
 
+def cluster_value_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's own value beside the mean value of its cluster's established customers.
+
+    The mean is the forecast for new customers, whose own orders say little
+    yet.  Customers with cohort and cluster are also exported as headed CSV to
+    a run-stamped folder.
+    """
+    clean, early, established = lookalike_inputs(spark, folder)
+    labels = clustering.kmeans_clusters(early, established).checkpoint()
+    io.export_matches(labels.select("customer_id", "cohort", "cluster"), job_dir(spark, "clusters", folder), "kmeans",
+                      datetime.now())
+    values = value.lifetime_value(value.customer_summary(value.orders_purchase_log(clean)))
+    return clustering.cluster_forecast(labels, values.select(F.col("CustomerID").alias("customer_id"),
+                                                             F.col("Total_CLV_20yr").alias("own_value")))
+
+
 def ward_clusters(spark: SparkSession, folder: str) -> DataFrame:
     _, _, r = lookalike_inputs(spark, folder, WARD_COMPONENTS)
     return clustering.ward_clusters(r)
