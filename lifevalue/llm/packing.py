@@ -15,6 +15,7 @@ spans two tasks, and a repeated task replaces all of its own sequences.
 import base64
 import json
 import os
+import re
 from functools import lru_cache
 
 import numpy as np
@@ -32,10 +33,14 @@ SHORTEST_CUT = 8
 STEP = 64
 #: How byte-level vocabularies cut text before merging bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Takes a whole text as one piece.
+UNCUT = "(?s:.+)"
+#: Runs of white space that are too long for the pattern's look-ahead.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 
-@lru_cache(maxsize=2)
-def byte_tokenizer(path: str):
+@lru_cache(maxsize=4)
+def byte_tokenizer(path: str, pattern: str = PATTERN):
     """The encoding of a byte-level BPE vocabulary file (``tokenizers`` JSON), run by ``tiktoken``.
 
     It gives the same ids several times faster.  Such files write each byte as
@@ -52,7 +57,23 @@ def byte_tokenizer(path: str):
     others = [b for b in range(256) if b not in printable]
     byte = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
     ranks = {bytes(byte[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+    return tiktoken.Encoding(os.path.basename(path), pat_str=pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """Ids of a text.  Long runs of white space are coded apart, as the piece that the pattern would cut.
+
+    That piece is the run without its last character, which goes with what
+    follows; at the end of the text or before an added token it is the whole run.
+    """
+    encoding, parts, at = byte_tokenizer(path), [], 0
+    for run in LONG_SPACE.finditer(text):
+        ends = run.end() == len(text) or text.startswith(tuple(encoding.special_tokens_set), run.end())
+        end = run.end() - (not ends)
+        parts += [encoding.encode_to_numpy(text[at:run.start()], allowed_special="all"),
+                  byte_tokenizer(path, UNCUT).encode_to_numpy(text[run.start():end])]
+        at = end
+    return np.concatenate([*parts, encoding.encode_to_numpy(text[at:], allowed_special="all")])
 
 
 class Packer:
@@ -137,8 +158,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers=TIERS, key: str = "doc
     """Pack whole documents into sequences; returns one row per piece of a document.
 
     ``tokenizer`` is a byte-level BPE vocabulary file that executors can read;
-    ``tiers`` are powers of two.  Id 0 ends each document; special tokens in a
-    text are ordinary text.  A null or empty text is a document of the end id
+    ``tiers`` are powers of two.  Id 0 ends each document; added tokens that a
+    text holds get their own ids.  A null or empty text is a document of the end id
     alone.  Rows with equal or null keys are separate documents.  Other columns
     are ignored and an empty table gives no rows.
 
@@ -155,7 +176,6 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers=TIERS, key: str = "doc
         ("sequence_id", T.LongType), ("offset", T.LongType), ("tier", T.IntegerType), ("step_group", T.LongType))])
 
     def pack(batches):
-        encode = byte_tokenizer(tokenizer).encode_to_numpy
         packer, base = Packer(tiers), TaskContext.get().partitionId() << 40
         held, full, tokens, made, groups = {}, [], 0, 0, 0
         serial = 0
@@ -191,7 +211,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, tiers=TIERS, key: str = "doc
                                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64()),
                                     ("tier", pa.int32()), ("step_group", pa.int64()))])
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = np.append(encode(content.as_py() or "", allowed_special="all"), 0).astype("<u4")
+                ids = np.append(token_ids(tokenizer, content.as_py() or ""), 0).astype("<u4")
                 held[serial] = name, ids
                 whole = len(ids) // longest * longest
                 full += [[(serial, at, longest)] for at in range(0, whole, longest)]
