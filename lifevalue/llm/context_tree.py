@@ -14,6 +14,7 @@ may grow with the corpus.
 
 import math
 from collections import Counter
+from collections.abc import Iterator
 from itertools import chain, repeat
 
 import numpy as np
@@ -30,6 +31,8 @@ DEPTH, ROW_BITS = 5, 16
 CHUNK = 24_000_000
 #: Bytes that a task codes at a time, about.
 SLICE = 2_000_000
+#: Byte strings in one batch of a task's answer.
+BATCH = 500_000
 #: Marks the beginning and end of a text; it occurs in no UTF-8 text.
 EDGE = 0xFF
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -65,6 +68,15 @@ def byte_strings(texts: list, depth: int = DEPTH) -> np.ndarray:
     return code[coded]
 
 
+def merged(one: tuple, other: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted byte strings and their counts from two such pairs."""
+    code = np.concatenate([one[0], other[0]])
+    order = np.argsort(code, kind="stable")
+    code, n = code[order], np.concatenate([one[1], other[1]])[order]
+    first = np.flatnonzero(np.diff(code, prepend=-1))
+    return code[first], np.add.reduceat(n, first)
+
+
 class Levels:
     """Binary decisions of some byte strings at the depths ``low`` to ``high``, with training counts.
 
@@ -154,8 +166,8 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
     parts = docs.select(F.pmod(F.xxhash64(F.col(key).cast("string"), F.octet_length(text)), F.lit(chunks)).alias("_chunk"),
                         F.col(key).alias("_key"), held_out.alias("_held"), body.alias("_body"))
 
-    def texts_of(table):
-        for batch in table.to_batches(max_chunksize=2_000):
+    def texts_of(batches):
+        for batch in batches:
             held = np.array(batch["_held"].to_pylist(), bool)
             texts = [t.translate(LOWER) for t in batch["_body"].to_pylist()]
             at, size = 0, 0
@@ -165,29 +177,42 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
                     yield held[at:i + 1], texts[at:i + 1]
                     at, size = i + 1, 0
 
-    def gather(table):
-        words, others, codes, counts = Counter(), set(), [], []
-        for held, texts in texts_of(table):
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, others, runs, name = Counter(), set(), [], None
+
+        def named(batches):
+            nonlocal name
+            for batch in batches:
+                name = batch["_chunk"][0].as_py()
+                yield batch
+
+        for held, texts in texts_of(named(batches)):
             for mine, t in zip(held, texts, strict=True):
                 (others if mine else words).update(t.split())
             for mine in (False, True):
                 own = [t for t, h in zip(texts, held, strict=True) if h == mine]
                 if own:
                     code, n = np.unique(byte_strings(own, depth), return_counts=True)
-                    codes.append(code)
-                    counts.append(n * (not mine))
-        code, at = np.unique(np.concatenate(codes), return_inverse=True)
-        n = np.bincount(at, np.concatenate(counts)).astype(np.int64)
+                    runs.append((code, (n * (not mine)).astype(np.int64)))
+                    # Runs of about equal length merge, so each string moves a few times only.
+                    while len(runs) > 1 and len(runs[-2][0]) < 2 * len(runs[-1][0]):
+                        runs.append(merged(runs.pop(), runs.pop()))
+        while len(runs) > 1:
+            runs.append(merged(runs.pop(), runs.pop()))
         others.difference_update(words)
-        name = table["_chunk"][0].as_py()
-        words_in = [*words, *others]
-        size = len(words_in) + len(code)
-        return pa.table({
-            "chunk": pa.array(np.full(size, name), pa.int64()),
-            "word": pa.array(words_in + [None] * len(code), pa.binary()),
-            "string": pa.concat_arrays([pa.nulls(len(words_in), pa.int64()), pa.array(code)]),
-            "n": pa.array(np.concatenate([np.fromiter(words.values(), np.int64, len(words)),
-                                          np.zeros(len(others), np.int64), n]))})
+        code, n = runs[0]
+
+        def answer(word, string, n):
+            return pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(n), name), pa.int64()), word, string, pa.array(n, pa.int64())],
+                names=["chunk", "word", "string", "n"])
+
+        if words or others:
+            counts = np.concatenate([np.fromiter(words.values(), np.int64, len(words)), np.zeros(len(others), np.int64)])
+            yield answer(pa.array([*words, *others], pa.binary()), pa.nulls(len(counts), pa.int64()), counts)
+        for at in range(0, len(code), BATCH):
+            part = code[at:at + BATCH]
+            yield answer(pa.nulls(len(part), pa.binary()), pa.array(part), n[at:at + BATCH])
 
     asked = saved(parts.groupBy("_chunk").applyInArrow(gather, "chunk long, word binary, string long, n long"),
                   "contexts")
@@ -229,7 +254,7 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
 
     def rate(table, answers):
         counted = Counter()
-        for held, texts in texts_of(table):
+        for held, texts in texts_of(table.to_batches(max_chunksize=2_000)):
             for mine, t in zip(held, texts, strict=True):
                 if not mine:
                     counted.update(t.split())
@@ -241,7 +266,7 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
         order = np.argsort(code)
         code, cost = code[order], cost[order]
         parts = []
-        for _, texts in texts_of(table):
+        for _, texts in texts_of(table.to_batches(max_chunksize=2_000)):
             tokens = [t.split() for t in texts]
             n_tokens = np.array([len(t) + 1 for t in tokens])
             row = np.repeat(np.arange(len(texts)), n_tokens - 1)
