@@ -30,7 +30,7 @@ DEPTH, ROW_BITS = 5, 16
 #: Bytes of text in a chunk, about.
 CHUNK = 24_000_000
 #: Bytes that a task codes at a time, about.
-SLICE = 2_000_000
+SLICE = 1_000_000
 #: Byte strings in one batch of a task's answer.
 BATCH = 500_000
 #: Marks the beginning and end of a text; it occurs in no UTF-8 text.
@@ -258,13 +258,14 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
             for mine, t in zip(held, texts, strict=True):
                 if not mine:
                     counted.update(t.split())
-        known = answers.filter(answers["word"].is_valid())
+        known = answers.select(["word", "total"]).filter(answers["word"].is_valid())
         counted = dict(counted)
         counted.update(zip(known["word"].to_pylist(), known["total"].to_pylist(), strict=True))
-        tree = answers.filter(answers["string"].is_valid())
-        code, cost = tree["string"].to_numpy(), tree["cost"].to_numpy().astype(np.float64)
+        tree = answers.select(["string", "cost"]).filter(answers["string"].is_valid())
+        code = tree["string"].to_numpy()
         order = np.argsort(code)
-        code, cost = code[order], cost[order]
+        code, cost = code[order], tree["cost"].to_numpy()[order]
+        del known, tree, order
         parts = []
         for _, texts in texts_of(table.to_batches(max_chunksize=2_000)):
             tokens = [t.split() for t in texts]
