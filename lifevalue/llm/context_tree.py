@@ -28,7 +28,7 @@ from lifevalue.llm.tables import saved
 #: Bytes of context.  With the byte itself and ``ROW_BITS`` for a text's number they fill a 64-bit integer.
 DEPTH, ROW_BITS = 5, 16
 #: Bytes of text in a chunk, about.
-CHUNK = 24_000_000
+CHUNK = 20_000_000
 #: Bytes that a task codes at a time, about.
 SLICE = 1_000_000
 #: Byte strings in one batch of a task's answer.
@@ -241,12 +241,13 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
         return pa.table({"string": table["string"], "cost": tree.costs(top)})
 
     prices = strings.groupBy("last").applyInArrow(price, "string long, cost double")
-    # A word has a row for each chunk at most.  Where the chunk's own count is the total, it needs no answer.
+    # A word has a row for each chunk at most, with its total in place of a byte string.  Where the
+    # chunk's own count is the total, it needs no answer.
     everywhere = Window.partitionBy("word")
     totals = (asked.where("word is not null").withColumn("total", F.sum("n").over(everywhere))
               .where(F.col("total") != F.col("n")))
     answers = (asked.where("string is not null").join(prices, "string").select("chunk", "string", F.col("cost").cast("float"))
-               .unionByName(totals.select("chunk", "word", "total"), allowMissingColumns=True))
+               .unionByName(totals.select("chunk", "word", F.col("total").alias("string")), allowMissingColumns=True))
     schema = T.StructType([T.StructField(key, docs.schema[key].dataType), T.StructField("held_out", T.BooleanType())]
                           + [T.StructField(c, T.LongType()) for c in ("n_tokens", "n_known", "train_tokens")]
                           + [T.StructField(c, T.DoubleType()) for c in ("base_score", "score")])
@@ -258,14 +259,15 @@ def score(docs: DataFrame, held_out, key: str = "doc_id", text: str = "text", de
             for mine, t in zip(held, texts, strict=True):
                 if not mine:
                     counted.update(t.split())
-        known = answers.select(["word", "total"]).filter(answers["word"].is_valid())
+        known = answers.select(["word", "string"]).filter(answers["word"].is_valid())
         counted = dict(counted)
-        counted.update(zip(known["word"].to_pylist(), known["total"].to_pylist(), strict=True))
-        tree = answers.select(["string", "cost"]).filter(answers["string"].is_valid())
+        for part in known.to_batches(max_chunksize=50_000):
+            counted.update(zip(part["word"].to_pylist(), part["string"].to_pylist(), strict=True))
+        tree = answers.select(["string", "cost"]).filter(answers["word"].is_null())
         code = tree["string"].to_numpy()
         order = np.argsort(code)
         code, cost = code[order], tree["cost"].to_numpy()[order]
-        del known, tree, order
+        del tree, order
         parts = []
         for _, texts in texts_of(table.to_batches(max_chunksize=2_000)):
             tokens = [t.split() for t in texts]
