@@ -36,6 +36,8 @@ REACH = 0.97
 SAMPLE = 2_000
 #: Vectors that one task holds at a time, about.
 SHARD = 20_000
+#: Products of queries and vectors that a task holds at a time.
+TILE = 4_000_000
 #: Longest to shortest vector of a range of length.
 RANGE = 1.25
 #: Cosine of the neighbours that the first visit looks for, and the chance with which it may miss them.
@@ -189,8 +191,8 @@ def visit(kept: DataFrame, asked: DataFrame, h: Hashing, n: int, k: int, tables:
                 names, begin = np.unique(shard[order], return_index=True)
                 lists = pa.ListArray.from_arrays(pa.array(np.append(begin, len(order)), pa.int32()), pa.array(visited[order]))
                 same = pa.array(np.full(len(names), i))
-                yield pa.RecordBatch.from_arrays([pa.array(names), lists, *[c.take(same) for c in batch.columns[:2]]],
-                                                 names=["shard", "visited", "query_id", "q"])
+                yield pa.RecordBatch.from_arrays([pa.array(names), lists, *[c.take(same) for c in batch.columns]],
+                                                 names=["shard", "visited", "query_id", "q", "least"])
 
     def search(queries, held):
         if not len(queries) or not len(held):
@@ -198,19 +200,24 @@ def visit(kept: DataFrame, asked: DataFrame, h: Hashing, n: int, k: int, tables:
         held = held.sort_by([("bucket", "ascending"), ("vec_id", "ascending")])
         ids, x, bucket = held["vec_id"].to_numpy(), matrix(held["v"]), held["bucket"].to_numpy()
         names, begin = np.unique(bucket, return_index=True)
-        begin = np.append(begin, len(bucket))
-        out = []
-        for name, visited, q in zip(queries["query_id"].to_pylist(), queries["visited"], matrix(queries["q"]), strict=True):
-            at = np.flatnonzero(np.isin(names, visited.values.to_numpy(), assume_unique=True))
-            size = begin[at + 1] - begin[at]
-            take = np.arange(size.sum()) + np.repeat(begin[at] - (np.cumsum(size) - size), size)
-            _, once = np.unique(ids[take], return_index=True)  # tables may agree
-            take = take[once]
-            out.append(compared(name, q, ids[take], x[take], k))
+        size = np.diff(begin, append=len(bucket))
+        q, out = matrix(queries["q"]), []
+        # One product tells which vectors may be near enough for a block of queries; the others need no exact score.
+        least = queries["least"].to_numpy() - 1e-9 * (lengths(q) * lengths(x).max())[:, 0]
+        asking, visited, rows = queries["query_id"].to_pylist(), queries["visited"], max(1, TILE // len(x))
+        for at in range(0, len(q), rows):
+            block = range(at, min(at + rows, len(q)))
+            open_to = np.array([np.isin(names, visited[i].values.to_numpy(), assume_unique=True) for i in block])
+            near = ~(q[at:at + rows] @ x.T < least[at:at + rows, None]) & np.repeat(open_to, size, axis=1)
+            for i, mine in zip(block, near, strict=True):
+                take = np.flatnonzero(mine)
+                _, once = np.unique(ids[take], return_index=True)  # tables may agree
+                take = take[once]
+                out.append(compared(asking[i], q[i], ids[take], x[take], k))
         return listed(out)
 
     index = kept.select("vec_id", "v", "range").mapInArrow(file, f"bucket long, shard long, vec_id long, v {kind}")
-    asked = asked.mapInArrow(ask, f"shard long, visited array<long>, query_id long, q {kind}")
+    asked = asked.mapInArrow(ask, f"shard long, visited array<long>, query_id long, q {kind}, least double")
     # A crowded bucket is cut into parts; a query that visits it meets each of them.
     parts = index.groupBy("shard").agg(F.ceil(F.count(F.lit(1)) / (2 * SHARD)).alias("parts"))
     index = index.join(parts, "shard").withColumn("part", F.pmod(F.xxhash64("vec_id"), "parts")).drop("parts")
