@@ -36,11 +36,6 @@ def prepare_orders(staged: DataFrame) -> DataFrame:
         "order_revenue", "order_discount_value")
 
 
-def _pairing_group():
-    rev = F.col("order_revenue")
-    return ["customer_id", F.abs(rev), F.when(rev.isNull() | (rev == 0), F.col("order_id"))]
-
-
 def _with_neighbours(orders: DataFrame, range_ids: int) -> DataFrame:
     """Add whether the next and the previous row of the same customer and amount are refunds.
 
@@ -95,17 +90,33 @@ def with_cancellation(orders: DataFrame, range_ids: int = RANGE_IDS) -> DataFram
     return _with_neighbours(orders, range_ids).withColumn("cancelled", cancelled).drop("_next", "_previous")
 
 
-def cancel_credit_memos_one_to_one(orders: DataFrame) -> DataFrame:
+def cancel_credit_memos_one_to_one(orders: DataFrame, range_ids: int = RANGE_IDS) -> DataFrame:
     """Within each customer and absolute amount, the n-th refund (by order id) cancels
-    the n-th sale; both rows go.  Zero and null revenue rows always stay."""
-    rev = F.col("order_revenue")
-    w_all = Window.partitionBy(*_pairing_group())
-    w = w_all.orderBy((rev < 0), "order_id")
-    n_sales = F.count_if(rev > 0).over(w_all)
-    n_refunds = F.count_if(rev < 0).over(w_all)
-    pos = F.row_number().over(w) - F.when(rev < 0, n_sales).otherwise(F.lit(0))
-    paired = F.coalesce((rev != 0) & (pos <= F.least(n_sales, n_refunds)), F.lit(False))
-    return orders.withColumn("_paired", paired).where(~F.col("_paired")).drop("_paired")
+    the n-th sale; both rows go.  Zero and null revenue rows always stay.
+
+    Rows are numbered within one range of order ids.  How many sales and
+    refunds came before the range is known from its counts, so no task holds
+    all orders of a popular price.
+    """
+    rev, order_id = F.col("order_revenue"), F.col("order_id")
+    single = rev.isNull() | (rev == 0)
+    keyed = orders.withColumns({
+        "_amount": F.coalesce(F.abs(rev), F.lit(0)), "_refund": F.coalesce(rev < 0, F.lit(False)),
+        "_range": F.when(single, order_id).otherwise(F.floor(order_id / range_ids))})
+    price = Window.partitionBy("_customer", "_price")
+    earlier = price.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    counts = (keyed.where(~single)
+              .groupBy(F.col("customer_id").alias("_customer"), F.col("_amount").alias("_price"), F.col("_range").alias("_part"))
+              .agg(F.count_if(~F.col("_refund")).alias("sales"), F.count_if("_refund").alias("refunds")))
+    counts = counts.select(
+        "_customer", "_price", "_part", F.least(F.sum("sales").over(price), F.sum("refunds").over(price)).alias("_pairs"),
+        *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in ("sales", "refunds")])
+    place = F.row_number().over(Window.partitionBy("customer_id", "_amount", "_range", "_refund").orderBy("order_id"))
+    same = (F.col("customer_id").eqNullSafe(F.col("_customer")) & (F.col("_amount") == F.col("_price"))
+            & (F.col("_range") == F.col("_part")))
+    number = F.col("_place") + F.when(F.col("_refund"), F.col("_refunds_before")).otherwise(F.col("_sales_before"))
+    numbered = keyed.withColumn("_place", place).join(counts.where("_pairs > 0"), same, "left")
+    return numbered.where(F.coalesce(number > F.col("_pairs"), F.lit(True))).select(*orders.columns)
 
 
 def replace_negative_revenue(orders: DataFrame, value: float = 1.0) -> DataFrame:

@@ -118,18 +118,22 @@ def cohort_lists(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(out).select("cohort", "customer_id", "total_revenue")
 
 
+def _marked(spark, folder):
+    return pipelines.marked_orders(_t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns"))
+
+
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The cleaning job: read with schemas, clean, write (replacing), and write the stage counts beside it."""
-    staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
-    out = job_dir(spark, "clean_orders", folder)
-    io.write_parquet(pipelines.clean_orders(staged, ent), out)
-    io.write_parquet(pipelines.cleaning_stage_counts(spark, staged, ent), job_dir(spark, "clean_orders_stages", folder))
+    """The cleaning job: mark every order once, then write the clean ones (replacing) and the stage counts beside them."""
+    marked_path, out = run_dir(spark, "marked_orders"), job_dir(spark, "clean_orders", folder)
+    io.write_parquet(_marked(spark, folder), marked_path)
+    marked = spark.read.parquet(marked_path)
+    io.write_parquet(pipelines.kept_orders(marked), out)
+    io.write_parquet(pipelines.cleaning_stage_counts(marked), job_dir(spark, "clean_orders_stages", folder))
     return spark.read.schema(PREPARED_ORDERS).parquet(out)
 
 
 def stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
-    return pipelines.cleaning_stage_counts(spark, staged, ent)
+    return pipelines.cleaning_stage_counts(_marked(spark, folder))
 
 
 def cohort_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,8 +142,7 @@ def cohort_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
-    staged, ent = _t(spark, folder, "staged_orders"), _t(spark, folder, "enterprise_txns")
-    return pipelines.cleaning_stage_counts(spark, staged, ent, approximate=True)
+    return pipelines.cleaning_stage_counts(_marked(spark, folder), approximate=True)
 
 
 # ---------------------------------------------------------------- features
@@ -543,6 +546,12 @@ def cluster_pairs(spark: SparkSession, folder: str) -> DataFrame:
                                     labels.where(F.col("cohort") == "established"))
 
 
+def capped_cluster_pairs(spark: SparkSession, folder: str, cap: int = 10) -> DataFrame:
+    """Every new customer with up to ``cap`` established customers of its k-means cluster."""
+    labels = kmeans_clusters(spark, folder).checkpoint()
+    return clustering.capped_pairs(labels.where(F.col("cohort") == "early"), labels.where(F.col("cohort") == "established"), cap)
+
+
 def _export_pairs(spark, folder, pairs, method):
     base = job_dir(spark, "matches", folder)
     folder = io.export_matches(pairs, base, method, datetime.now())

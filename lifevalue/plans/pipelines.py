@@ -42,23 +42,32 @@ def clean_orders(staged: DataFrame, enterprise_txns: DataFrame, n_whales: int =
     return cleaning.remove_customers(fixed, excluded_ids(staged, enterprise_txns, n_whales)).select(*CLEAN_COLUMNS)
 
 
-def cleaning_stage_counts(spark, staged: DataFrame, enterprise_txns: DataFrame, n_whales: int = cohorts.WHALES,
-                          approximate: bool = False) -> DataFrame:
+def marked_orders(staged: DataFrame, enterprise_txns: DataFrame, n_whales: int = cohorts.WHALES) -> DataFrame:
+    """Prepared orders with what cleaning does to each: ``cancelled`` as a credit memo, ``excluded`` with its customer."""
+    ids = excluded_ids(staged, enterprise_txns, n_whales)
+    ids = ids.select(F.col(ids.columns[0]).alias("customer_id"), F.lit(True).alias("excluded")).distinct()
+    marked = cleaning.with_cancellation(cleaning.prepare_orders(staged)).join(ids, "customer_id", "left")
+    return marked.withColumn("excluded", F.coalesce("excluded", F.lit(False)))
+
+
+def kept_orders(marked: DataFrame) -> DataFrame:
+    """Clean orders from marked ones; the same rows as ``clean_orders`` gives."""
+    return cleaning.replace_negative_revenue(marked.where(~F.col("cancelled") & ~F.col("excluded"))).select(*CLEAN_COLUMNS)
+
+
+def cleaning_stage_counts(marked: DataFrame, approximate: bool = False) -> DataFrame:
     """Rows and customers after each cleaning stage, and customers lost between stages.
 
     One pass over the marked orders counts each customer's rows; all stages
     follow from these counts.  ``approximate`` estimates the numbers of
     customers instead, without grouping the orders by customer.
     """
-    marked = cleaning.with_cancellation(cleaning.prepare_orders(staged)).select(
-        "customer_id", F.lit(1).alias("n"), F.when(F.col("cancelled"), 0).otherwise(1).alias("kept"))
+    marked = marked.select("customer_id", "excluded", F.lit(1).alias("n"), F.when(F.col("cancelled"), 0).otherwise(1).alias("kept"))
     if not approximate:
-        marked = marked.groupBy("customer_id").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
+        marked = marked.groupBy("customer_id", "excluded").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"))
     customers = (lambda c: F.approx_count_distinct(c, 0.01)) if approximate else F.count
-    excluded = excluded_ids(staged, enterprise_txns, n_whales)
-    excluded = excluded.select(F.col(excluded.columns[0]).alias("customer_id"), F.lit(True).alias("excluded")).distinct()
-    kept, stays = F.col("kept") > 0, F.col("excluded").isNull()
-    t = marked.join(excluded, "customer_id", "left").agg(
+    kept, stays = F.col("kept") > 0, ~F.col("excluded")
+    t = marked.agg(
         F.sum("n").alias("r1"), customers(F.col("customer_id")).alias("c1"),
         F.sum("kept").alias("r2"), customers(F.when(kept, F.col("customer_id"))).alias("c2"),
         F.sum(F.when(stays, F.col("kept"))).alias("r3"),
@@ -68,7 +77,7 @@ def cleaning_stage_counts(spark, staged: DataFrame, enterprise_txns: DataFrame,
             (3, "customers_excluded", t["r3"], t["c3"], t["c2"] - t["c3"])]
     for r in rows:
         log.info("stage %d %s: %d rows, %d customers, %d lost", *r)
-    return spark.createDataFrame(rows, quality.STAGE_SCHEMA)
+    return marked.sparkSession.createDataFrame(rows, quality.STAGE_SCHEMA)
 
 
 def customer_feature_table(member_profiles: DataFrame, staged: DataFrame, lines: DataFrame,

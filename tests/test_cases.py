@@ -1,6 +1,8 @@
 """Small hand-made cases with known answers.  All rows here are made up for the tests."""
 
 import math
+import random
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -258,3 +260,22 @@ def test_horizon_labels():
     assert mbgnbd.horizon_label(0.5) == "06mo"
     with pytest.raises(ValueError):
         mbgnbd.horizon_label(-1)
+
+
+def test_one_to_one_pairing_across_ranges(spark):
+    """Any cut of order ids into ranges removes the rows that a plain walk over all orders pairs."""
+    rng = random.Random(7)
+    rows = [(i, rng.choice(["A", "A", "A", "B"]), rng.choice([5, 5, 5, -5, -5, 3, -3, 0, None])) for i in range(400)]
+    rows += [(50, "A", 5), (50, "A", 5), (51, "A", -5)]
+    pairs = {}
+    for i, customer, value in sorted((r for r in rows if r[2]), key=lambda r: r[0]):
+        pairs.setdefault((customer, abs(value)), {1: [], -1: []})[1 if value > 0 else -1].append((i, customer, value))
+    want = Counter(r for r in rows if not r[2])
+    for signs in pairs.values():
+        n = min(map(len, signs.values()))
+        want.update(signs[1][n:] + signs[-1][n:])
+    orders = spark.createDataFrame([(i, c, None if v is None else Decimal(v)) for i, c, v in rows],
+                                   "order_id long, customer_id string, order_revenue decimal(18,2)").repartition(5)
+    for size in (1, 7, 100, 1_000_000):
+        got = cleaning.cancel_credit_memos_one_to_one(orders, size).collect()
+        assert Counter((r[0], r[1], None if r[2] is None else int(r[2])) for r in got) == want

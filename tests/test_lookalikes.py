@@ -2,6 +2,7 @@
 
 import logging
 import re
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from lifevalue.functions import mbgnbd
-from lifevalue.operators import fitting, matching
+from lifevalue.operators import clustering, fitting, matching
 from lifevalue.plans import jobs, pipelines
 from lifevalue.sources.tables import read_table
 
@@ -156,3 +157,19 @@ def test_no_customer_at_all(spark, small_dir, tmp_path):
     for job in (jobs.kmeans_clusters, jobs.ward_clusters, jobs.assign_clusters, jobs.pca_project, jobs.lookalike_backtest):
         assert job(spark, folder).count() == 0
     assert jobs.lookalike_orders(spark, folder).where("is_borrowed").count() == 0
+
+
+@pytest.mark.parametrize("cap", [1, 4, 50])
+def test_capped_pairs_are_different_and_even(spark, cap):
+    sizes = {0: (30, 7), 1: (5, 40), 2: (3, 0)}
+    labels = lambda side, prefix: spark.createDataFrame(
+        [(f"{prefix}{c}-{i}", c) for c, n in sizes.items() for i in range(n[side])], "customer_id string, cluster int").repartition(3)
+    runs = [[tuple(r) for r in clustering.capped_pairs(labels(0, "E"), labels(1, "R"), cap).collect()] for _ in range(2)]
+    assert sorted(runs[0]) == sorted(runs[1]) and len(set(runs[0])) == len(runs[0])
+    for cluster, (new, old) in sizes.items():
+        mine = [p for p in runs[0] if p[0].startswith(f"E{cluster}-")]
+        assert all(r.startswith(f"R{cluster}-") for _, r in mine)
+        taken = Counter(e for e, _ in mine)
+        assert len(mine) == new * min(cap, old) and set(taken.values()) <= {min(cap, old)}
+        used = [Counter(r for _, r in mine)[f"R{cluster}-{i}"] for i in range(old)]
+        assert not used or max(used) - min(used) <= 1
