@@ -30,6 +30,9 @@ CANDIDATE_SCHEMA = T.StructType([
     T.StructField("ref_id", T.StringType()),
 ])
 
+#: Established customers in cells that are searched as one group, about.
+SHELF = 1000
+
 MATCH_COLUMNS = ["early_customer_id", "similar_reference_customer_id"]
 
 
@@ -74,11 +77,22 @@ def _no_matches(early: DataFrame) -> DataFrame:
     return early.where(F.lit(False)).select(*[F.col("id").alias(c) for c in MATCH_COLUMNS])
 
 
-def _compared(visits: DataFrame, members: DataFrame, early_block: int, ref_block: int) -> DataFrame:
-    """The best member of each visited cell: ``visits`` and ``members`` hold ``id, v, cell``.
+def best_by_cell(early: pd.DataFrame, ref: pd.DataFrame) -> pd.DataFrame:
+    """``best_in_block`` for the rows of each cell."""
+    members = ref.groupby("cell").indices
+    found = [best_in_block(early.iloc[rows], ref.iloc[members[cell]])
+             for cell, rows in early.groupby("cell").indices.items() if cell in members]
+    return pd.concat(found) if found else best_in_block(early, ref.iloc[:0])
+
+
+def _compared(visits: DataFrame, members: DataFrame, n: int, early_block: int, ref_block: int) -> DataFrame:
+    """The best member of each visited cell: ``visits`` and the ``n`` ``members`` hold ``id, v, cell``.
 
     A crowded cell is cut into blocks on both sides, so none lands in one task.
+    Small cells share a group, as each group has a fixed cost.
     """
+    shelf = F.pmod("cell", F.lit(1 + n // SHELF)).alias("shelf")
+
     def blocks(df, rows, name):
         return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / rows).alias(name))
 
@@ -87,11 +101,11 @@ def _compared(visits: DataFrame, members: DataFrame, early_block: int, ref_block
     def dealt(df, own, other):
         return (df.join(plan, "cell").withColumn(own, F.pmod(F.xxhash64("id"), F.col(f"{own}_n")))
                 .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_n") - 1)))
-                .select("id", "v", "cell", "eb", "rb"))
+                .select("id", "v", "cell", shelf, "eb", "rb"))
 
-    return (dealt(visits, "eb", "rb").groupBy("cell", "eb", "rb")
-            .cogroup(dealt(members, "rb", "eb").groupBy("cell", "eb", "rb"))
-            .applyInPandas(lambda a, b: best_in_block(a, b), CANDIDATE_SCHEMA))
+    return (dealt(visits, "eb", "rb").groupBy("shelf", "eb", "rb")
+            .cogroup(dealt(members, "rb", "eb").groupBy("shelf", "eb", "rb"))
+            .applyInPandas(lambda a, b: best_by_cell(a, b), CANDIDATE_SCHEMA))
 
 
 def _gaps(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +171,7 @@ def nearest_established(early: DataFrame, established: DataFrame, id_col: str =
         return pd.Series(out)
 
     first = e.withColumn("cell", nearest_cell("v")).checkpoint()
-    found = _compared(first, members, early_block, ref_block).checkpoint()
+    found = _compared(first, members, n_r, early_block, ref_block).checkpoint()
     best = found.groupBy("early_id").agg(F.min("dist").alias("dist"))
     others = (first.join(best, F.col("id") == F.col("early_id"))
               .select("id", "v", F.explode(near_cells("v", "cell", "dist")).alias("cell")).checkpoint())
@@ -165,7 +179,7 @@ def nearest_established(early: DataFrame, established: DataFrame, id_col: str =
     pairs = sum(row["count"] * size[row["cell"]] for row in visited)
     n_e = first.count()
     log.info("compared %.3f%% of %d x %d pairs", 100 * pairs / (n_e * n_r), n_e, n_r)
-    return _reduce_candidates(found.unionByName(_compared(others, members, early_block, ref_block)))
+    return _reduce_candidates(found.unionByName(_compared(others, members, n_r, early_block, ref_block)))
 
 
 def approx_nearest_established(early: DataFrame, established: DataFrame, id_col: str = "customer_id",
@@ -200,7 +214,7 @@ def approx_nearest_established(early: DataFrame, established: DataFrame, id_col:
         return pd.Series(found)
 
     visits = e.withColumn("cell", F.explode(nearest_cells("v"))).checkpoint()
-    return _reduce_candidates(_compared(visits, members, early_block, ref_block))
+    return _reduce_candidates(_compared(visits, members, n_r, early_block, ref_block))
 
 
 def pca_project(early: DataFrame, established: DataFrame, k: int = 100, id_col: str = "customer_id",
