@@ -12,15 +12,20 @@ from lifevalue.llm import mixing, near_duplicates, packing, quality, queries, se
 from lifevalue.llm.tables import saved
 
 
+def packed_rows(docs: DataFrame) -> DataFrame:
+    """Each document's columns in one column ``row``, out of the way of what a stage adds, beside what stages read."""
+    return docs.select("doc_id", "text", "n_chars", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects.
 
     The classifier learns from labelled documents of this stage's input.
     """
-    sized = queries.with_size(docs)
-    model = quality.train(sized, queries.labelled(spark, folder), metadata=["size_class"])
-    scored = quality.score(sized, model, metadata=["size_class"], keep=[c for c in docs.columns if c != "doc_id"])
-    return scored.where(F.col("quality_score") >= queries.GOOD).select(*docs.columns)
+    rows = queries.with_size(packed_rows(docs))
+    model = quality.train(rows, queries.labelled(spark, folder), metadata=["size_class"])
+    scored = quality.score(rows, model, metadata=["size_class"], keep=["row"])
+    return scored.where(F.col("quality_score") >= queries.GOOD).select("row.*")
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,10 +35,11 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in texts by a mark; every document stays."""
-    found = secret_scan.find_secrets(docs, keep=[c for c in docs.columns if c != "doc_id"])
+    found = secret_scan.find_secrets(packed_rows(docs), keep=["text", "row"])
     clean = found.withColumn("text", secret_scan.redacted("text", "secrets"))
-    return clean.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-                            ).select(*docs.columns)
+    size = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": size}
+    return clean.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
