@@ -208,14 +208,21 @@ def find_secrets(docs: DataFrame, rules: tuple = RULES, key: str = "doc_id", tex
     return docs.select(*taken).mapInArrow(scan, T.StructType([*fields, T.StructField("secrets", kind)]))
 
 
+def without_spans(text: str, spans: list, mark: str) -> str:
+    """The text with ``mark`` for every stretch that spans cover; they come by start and may overlap."""
+    out, at = [], 0
+    for span in spans:
+        if span["start"] >= at:
+            out += [text[at:span["start"]], mark]
+        at = max(at, span["end"])
+    return "".join(out) + text[at:]
+
+
 def redacted(text: str, secrets: str, mark: str = "[secret]"):
-    """An expression: the text with every stretch covered by spans in ``secrets`` replaced by ``mark``."""
-    pieces = F.aggregate(
-        secrets, F.struct(F.lit("").alias("out"), F.lit(0).cast("long").alias("at")),
-        lambda done, s: F.struct(
-            F.when(s["start"] >= done["at"],
-                   F.concat(done["out"], F.substring(text, (done["at"] + 1).cast("int"), (s["start"] - done["at"]).cast("int")),
-                            F.lit(mark))).otherwise(done["out"]).alias("out"),
-            F.greatest(done["at"], s["end"]).alias("at")))
-    whole = F.concat(pieces["out"], F.substring(text, (pieces["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(secrets) > 0, whole).otherwise(F.col(text))
+    """A column: the text with every stretch covered by spans in ``secrets`` replaced by ``mark``."""
+    @F.arrow_udf("string")
+    def replace(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array([without_spans(t, spans, mark) if spans else t
+                         for t, spans in zip(texts.to_pylist(), found.to_pylist(), strict=True)], pa.string())
+
+    return replace(text, secrets)
