@@ -153,7 +153,10 @@ def feature_matrix(features: DataFrame, scaled=SCALED_COLUMNS) -> DataFrame:
     df = prepared_features(features)
     coded = LABEL_COLUMNS + ONE_HOT_COLUMNS
     levels = fit_levels(df, coded).checkpoint()
-    codes = (_values(df, coded).join(levels, ["column", "level"]).groupBy("customer_id")
+    # One level may hold nearly all customers, so both sides join on a part of the customers too.
+    parts = levels.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+    values = _values(df, coded).withColumn("_part", F.pmod(F.hash("customer_id"), F.lit(SPREAD)))
+    codes = (values.join(parts, ["column", "level", "_part"]).groupBy("customer_id")
              .agg(*[F.max(F.when(F.col("column") == c, F.col("code"))).alias(c) for c in coded]))
     sizes = {r["column"]: r["count"] for r in levels.groupBy("column").count().collect()}
     df = standardize(df.drop(*coded).join(codes, "customer_id", "left"), scaled)

@@ -56,21 +56,3 @@ def validate_table(df: DataFrame, value_col: str = "order_value") -> DataFrame:
     spark = df.sparkSession
     return spark.createDataFrame([(counts["row_count"], counts["rows_with_missing"],
                                    counts["nonpositive_values"])], VALIDATION_SCHEMA)
-
-
-def stage_counts(spark: SparkSession, stages, approximate: bool = False, rsd: float = 0.01) -> DataFrame:
-    """Rows and distinct customers per stage, and customers lost since the previous stage.
-
-    ``stages`` is a list of ``(name, DataFrame)``, each with ``customer_id``.
-    ``approximate`` counts customers with HyperLogLog++ (relative error ``rsd``).
-    """
-    rows, prev = [], None
-    for i, (name, df) in enumerate(stages, start=1):
-        distinct = (F.approx_count_distinct("customer_id", rsd) if approximate
-                    else F.count_distinct("customer_id"))
-        r = df.agg(F.count(F.lit(1)).alias("rows"), distinct.alias("customers")).first()
-        lost = 0 if prev is None else prev - r["customers"]
-        rows.append((i, name, r["rows"], r["customers"], lost))
-        log.info("stage %d %s: %d rows, %d customers, %d lost", i, name, r["rows"], r["customers"], lost)
-        prev = r["customers"]
-    return spark.createDataFrame(rows, STAGE_SCHEMA)

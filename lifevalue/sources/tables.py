@@ -8,7 +8,3 @@ from lifevalue.sources.schemas import TABLES
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read extract ``name`` (one Parquet file or folder) from ``folder`` with its fixed schema."""
     return spark.read.schema(TABLES[name]).parquet(f"{folder.rstrip('/')}/{name}.parquet")
-
-
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
-    return [read_table(spark, folder, n) for n in names]
