@@ -12,9 +12,10 @@ from lifevalue.llm import mixing, near_duplicates, packing, quality, queries, se
 from lifevalue.llm.tables import saved
 
 
-def packed_rows(docs: DataFrame) -> DataFrame:
-    """Each document's columns in one column ``row``, out of the way of what a stage adds, beside what stages read."""
-    return docs.select("doc_id", "text", "n_chars", F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+def renamed(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """Documents under column names that can't clash with those a stage adds, and the new name of each column."""
+    names = {c: f"column_{i}" for i, c in enumerate(docs.columns)}
+    return docs.select(*[F.col(f"`{c}`").alias(new) for c, new in names.items()]), names
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -22,10 +23,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     The classifier learns from labelled documents of this stage's input.
     """
-    rows = queries.with_size(packed_rows(docs))
-    model = quality.train(rows, queries.labelled(spark, folder), metadata=["size_class"])
-    scored = quality.score(rows, model, metadata=["size_class"], keep=["row"])
-    return scored.where(F.col("quality_score") >= queries.GOOD).select("row.*")
+    rows, names = renamed(docs)
+    key, text = names["doc_id"], names["text"]
+    rows = queries.with_size(rows, names["n_chars"])
+    labels = queries.labelled(spark, folder).withColumnRenamed("doc_id", key)
+    model = quality.train(rows, labels, key, text, metadata=["size_class"])
+    scored = quality.score(rows, model, key, text, metadata=["size_class"], keep=[n for n in names.values() if n != key])
+    return scored.where(F.col("quality_score") >= queries.GOOD).select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -35,11 +39,12 @@ def different_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in texts by a mark; every document stays."""
-    found = secret_scan.find_secrets(packed_rows(docs), keep=["text", "row"])
-    clean = found.withColumn("text", secret_scan.redacted("text", "secrets"))
-    size = F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("row.n_chars"))
-    changed = {"text": F.col("text"), "n_chars": size}
-    return clean.select(*[changed.get(c, F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
+    rows, names = renamed(docs)
+    key, text, size = (names[c] for c in ("doc_id", "text", "n_chars"))
+    found = secret_scan.find_secrets(rows, key=key, text=text, keep=[n for n in names.values() if n != key])
+    clean = found.withColumn(text, secret_scan.redacted(text, "secrets"))
+    clean = clean.withColumn(size, F.when(F.size("secrets") > 0, F.length(text).cast("long")).otherwise(F.col(size)))
+    return clean.select(*[F.col(n).alias(c) for c, n in names.items()])
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
