@@ -179,11 +179,12 @@ def score(docs: DataFrame, model: QualityModel, key: str = "doc_id", text: str =
     results; other columns are ignored.
     """
     fields = [docs.schema[c] for c in (key, *keep)]
-    taken = [F.col(c).alias(f"_{i}") for i, c in enumerate((key, *keep, text, *metadata))]
+    # A text that is kept goes to Python once.
+    taken = list(dict.fromkeys((key, *keep, text, *metadata)))
 
     def rate(batches):
         for batch in batches:
-            columns = [c.to_pylist() for c in batch.columns[len(fields):]]
+            columns = [batch.column(taken.index(c)).to_pylist() for c in (text, *metadata)]
             scores = []
             for a, b in slices(columns[0]):
                 raw, _ = raw_scores(model, *features(columns[0][a:b], [c[a:b] for c in columns[1:]]))

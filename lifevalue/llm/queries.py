@@ -73,9 +73,9 @@ def labelled(spark: SparkSession, folder: str) -> DataFrame:
     return table(spark, folder, "labels").where(~folded("doc_id", 4))
 
 
-def with_size(docs: DataFrame) -> DataFrame:
+def with_size(docs: DataFrame, size: str = "n_chars") -> DataFrame:
     """The table's record of a text's size, in powers of two, as metadata."""
-    return docs.withColumn("size_class", F.floor(F.log2(F.greatest(F.col("n_chars"), F.lit(1)))).cast("string"))
+    return docs.withColumn("size_class", F.floor(F.log2(F.greatest(F.col(size), F.lit(1)))).cast("string"))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

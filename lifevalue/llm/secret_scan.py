@@ -191,9 +191,12 @@ def find_secrets(docs: DataFrame, rules: tuple = RULES, key: str = "doc_id", tex
                                      T.StructField("end", T.LongType())]))
     arrow = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]))
 
+    # A text that is kept goes to Python once.
+    taken = list(dict.fromkeys((key, *keep, text)))
+
     def scan(batches):
         for batch in batches:
-            texts = batch.column(len(fields)).to_pylist()
+            texts = batch.column(taken.index(text)).to_pylist()
             found: list[list] = [[] for _ in texts]
             for a, b in slices(texts):
                 possible = candidates(texts[a:b], rules)
@@ -204,7 +207,6 @@ def find_secrets(docs: DataFrame, rules: tuple = RULES, key: str = "doc_id", tex
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(fields)], pa.array(spans, arrow)],
                                              names=[*(f.name for f in fields), "secrets"])
 
-    taken = [F.col(c).alias(f"_{i}") for i, c in enumerate((key, *keep, text))]
     return docs.select(*taken).mapInArrow(scan, T.StructType([*fields, T.StructField("secrets", kind)]))
 
 
