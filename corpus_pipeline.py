@@ -41,8 +41,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     """Replace secrets in texts by a mark; every document stays."""
     rows, names = renamed(docs)
     key, text, size = (names[c] for c in ("doc_id", "text", "n_chars"))
-    found = secret_scan.find_secrets(rows, key=key, text=text, keep=[n for n in names.values() if n != key])
-    clean = found.withColumn(text, secret_scan.redacted(text, "secrets"))
+    clean = secret_scan.find_secrets(rows, key=key, text=text, keep=[n for n in names.values() if n != key], mark="[secret]")
     clean = clean.withColumn(size, F.when(F.size("secrets") > 0, F.length(text).cast("long")).otherwise(F.col(size)))
     return clean.select(*[F.col(n).alias(c) for c, n in names.items()])
 
