@@ -176,12 +176,14 @@ def run_matches(pattern: str, least: int) -> str:
 
 
 def find_secrets(docs: DataFrame, rules: tuple = RULES, key: str = "doc_id", text: str = "text",
-                 keep=()) -> DataFrame:
+                 keep=(), mark: "str | None" = None) -> DataFrame:
     """Spans of secrets in every whole text.
 
     Returns the key, the columns in ``keep``, and ``secrets``: an array of
     ``(kind, start, end)`` by start, then in the order of ``rules``; positions
     are code points, ends exclusive.  Spans of different rules may overlap.
+    With ``mark``, a kept text comes back with it in place of every secret, while
+    positions still count in the original.
     Null and empty texts have none.  Rows are handled one by one, so repeated
     rows give repeated results; other columns are ignored.
     """
@@ -204,7 +206,11 @@ def find_secrets(docs: DataFrame, rules: tuple = RULES, key: str = "doc_id", tex
                     for i in np.flatnonzero(possible[k]):
                         found[a + i] += [(start, k, end) for start, end in matches(rule, texts[a + i] or "")]
             spans = [[{"kind": rules[k].kind, "start": s, "end": e} for s, k, e in sorted(one)] for one in found]
-            yield pa.RecordBatch.from_arrays([*batch.columns[:len(fields)], pa.array(spans, arrow)],
+            columns = batch.columns[:len(fields)]
+            if mark is not None and text in keep:
+                clean = [without_spans(t, s, mark) if s else t for t, s in zip(texts, spans, strict=True)]
+                columns[taken.index(text)] = pa.array(clean, batch.column(taken.index(text)).type)
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(spans, arrow)],
                                              names=[*(f.name for f in fields), "secrets"])
 
     return docs.select(*taken).mapInArrow(scan, T.StructType([*fields, T.StructField("secrets", kind)]))

@@ -74,3 +74,4 @@ def test_many_secrets_in_one_text(spark):
     begun = time.monotonic()
     clean = secret_scan.find_secrets(docs, keep=["text"]).select(secret_scan.redacted("text", "secrets")).first()[0]
     assert set(clean.split("\n")) == {"[secret]"} and time.monotonic() - begun < 60
+    assert secret_scan.find_secrets(docs, keep=["text"], mark="[secret]").first()["text"] == clean
