@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from lifevalue.functions.ids import sanitize_id
 from lifevalue.operators import (cleaning, clustering, cohorts, encoding, features, fitting, matching,
-                                 quality, value)
+                                 periods, quality, returns, spending, value)
 from lifevalue.plans import pipelines
 from lifevalue.sources import io
 from lifevalue.sources.schemas import PREPARED_ORDERS
@@ -141,6 +141,13 @@ def cohort_revenue_curves(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.revenue_curves(_clean(spark, folder))
 
 
+def period_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and order values of every span of months, from monthly summaries stored beside the clean orders."""
+    out = job_dir(spark, "monthly_summaries", folder)
+    io.write_parquet(periods.monthly_summaries(_clean(spark, folder)), out)
+    return periods.span_report(spark.read.parquet(out))
+
+
 def approx_stage_counts(spark: SparkSession, folder: str) -> DataFrame:
     return pipelines.cleaning_stage_counts(_marked(spark, folder), approximate=True)
 
@@ -356,6 +363,20 @@ def churn_by_first_category(spark: SparkSession, folder: str) -> DataFrame:
         F.avg("Total_CLV_20yr").alias("avg_clv_20yr"))
 
 
+def repeat_order_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """How soon first-time buyers order again, by category of their first product."""
+    return returns.repeat_order_curve(value.orders_purchase_log(_clean(spark, folder)), first_product(spark, folder))
+
+
+def expected_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """What each warehouse customer will spend per purchase."""
+    return spending.expected_spend(_warehouse_summary(spark, folder))
+
+
+def revenue_outlook(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and revenue of today's warehouse customers in each of the next twelve months."""
+    return spending.revenue_outlook(purchase_log(spark, folder))
+
 
 # ---------------------------------------------------------------- fitting
 

@@ -432,6 +432,20 @@ SELECT f.first_product_category, CAST(count(*) AS BIGINT) AS customers, avg(s.Ch
        avg(s.Total_CLV_20yr) AS avg_clv_20yr
 FROM features f JOIN segments s ON f.customer_id = s.CustomerID GROUP BY f.first_product_category"""
 
+REPEAT_ORDER_CURVE = _with(_CLEAN_CHAIN, _CLEAN_LOG, _LINES, _LINE_FEATS) + """
+, dates AS (SELECT DISTINCT customer_id, purchase_date FROM log),
+ranked AS (SELECT *, lead(purchase_date) OVER w AS next_date, row_number() OVER w AS place FROM dates
+           WINDOW w AS (PARTITION BY customer_id ORDER BY purchase_date)),
+waits AS (SELECT first_product_category AS category, next_date IS NOT NULL AS again,
+                 date_diff('day', purchase_date, coalesce(next_date, (SELECT max(purchase_date) FROM log))) AS days
+          FROM ranked LEFT JOIN line_feats USING (customer_id) WHERE place = 1),
+steps AS (SELECT r.category, r.days, r.returned,
+                 (SELECT count(*) FROM waits w WHERE w.category IS NOT DISTINCT FROM r.category AND w.days >= r.days) AS at_risk
+          FROM (SELECT category, days, count(*) AS returned FROM waits WHERE again GROUP BY ALL) r)
+SELECT category AS first_product_category, CAST(days AS INTEGER) AS days, at_risk, returned,
+       1 - product(1 - returned / at_risk) OVER (PARTITION BY category ORDER BY days) AS share_returned
+FROM steps"""
+
 EXTRACT_WAREHOUSE_ORDERS = """
 SELECT * FROM warehouse_orders WHERE order_value > 0 AND NOT isnan(order_value)"""
 
