@@ -37,6 +37,15 @@ def test_rerun_replaces_or_resumes(spark, small_dir, job, query):
     assert len(glob(job_dir(spark, job, small_dir).removeprefix("file:"))) == 1
 
 
+@pytest.mark.parametrize("table,query", [
+    ("warehouse_orders", jobs.stream_customer_summary),
+])
+def test_streams_read_tables_of_many_files(spark, tmp_path, small_dir, table, query):
+    spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
+    want = sorted(map(str, query(spark, small_dir).collect()))
+    assert want and sorted(map(str, query(spark, str(tmp_path)).collect())) == want
+
+
 def test_validation_fails_on_bad_extracts(spark):
     schema = "order_id long, cust_code string, order_timestamp timestamp_ntz, order_value double"
     with pytest.raises(Exception):
