@@ -40,6 +40,7 @@ def test_rerun_replaces_or_resumes(spark, small_dir, job, query):
 @pytest.mark.parametrize("table,query", [
     ("warehouse_orders", jobs.stream_customer_summary),
     ("staged_orders", jobs.stream_new_customers),
+    ("staged_orders", jobs.stream_prepared_orders),
 ])
 def test_streams_read_tables_of_many_files(spark, tmp_path, small_dir, table, query):
     spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(str(tmp_path / f"{table}.parquet"))
