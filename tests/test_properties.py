@@ -158,6 +158,14 @@ def test_feature_matrix_vector(spark, small_dir):
         assert indicators.sum() == hot.get(r["customer_id"], 0)
 
 
+def test_feature_matrix_with_many_levels(spark, small_dir, monkeypatch):
+    """Levels too many for each task to hold give the same vectors."""
+    table = jobs.feature_table(spark, small_dir)
+    few = {tuple(r) for r in encoding.feature_matrix(table).collect()}
+    monkeypatch.setattr(encoding, "SMALL_LEVELS", 0)
+    assert few and {tuple(r) for r in encoding.feature_matrix(table).collect()} == few
+
+
 def test_tier_changes_swap_with_dates(spark, small_dir):
     before, after = date(2024, 4, 1), date(2024, 7, 1)
     forth = {tuple(r) for r in jobs.segment_drift(spark, small_dir, before, after).collect()}
