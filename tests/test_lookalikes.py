@@ -57,6 +57,14 @@ def test_share_of_compared_pairs_falls(spark, caplog):
     assert shares[1] < 0.5 * shares[0] < 50
 
 
+def test_vectors_are_shuffled_once_for_the_comparison(spark, capsys):
+    rng = np.random.default_rng(4)
+    (_, early), (_, established) = points(spark, rng.normal(size=(50, 3)), "E"), points(spark, rng.normal(size=(400, 3)), "R")
+    matching.nearest_established(early, established).explain()
+    # Both sides of the comparison, and its candidates.
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 3
+
+
 def write(spark, source, target, **changed):
     """Copy the extracts, passing those named in ``changed`` through a function."""
     for name in EXTRACTS:
