@@ -279,3 +279,17 @@ def test_one_to_one_pairing_across_ranges(spark):
     for size in (1, 7, 100, 1_000_000):
         got = cleaning.cancel_credit_memos_one_to_one(orders, size).collect()
         assert Counter((r[0], r[1], None if r[2] is None else int(r[2])) for r in got) == want
+
+
+def test_first_order_features_shuffle_first_orders_only(spark, capsys):
+    """Orders at one time count as one basket; later orders are dropped before the only shuffle."""
+    rows = [("A,1", "2024-01-02", 7, 3), ("A/1", "2024-01-02", 5, 0), ("A/1", "2024-01-03", 1, 9), ("B", "2024-01-01", 2, 4)]
+    staged = spark.createDataFrame(rows, "customer_id string, t string, order_id long, r int").selectExpr(
+        "customer_id", "cast(t as timestamp_ntz) order_timestamp", "order_id", "cast(r as decimal(18,2)) order_revenue",
+        "cast(1 as decimal(18,2)) order_discount_value")
+    found = features.order_features(staged)
+    found.explain()
+    before_shuffle = capsys.readouterr().out.split("Exchange hashpartitioning(")
+    assert len(before_shuffle) == 2 and "WindowGroupLimit" in before_shuffle[1]
+    assert sorted((r["customer_id"], r["is_free"], r["first_order_value"], r["first_basket_size"]) for r in found.collect()) == [
+        ("A/1", 1, 0.0, 2), ("B", 0, 4.0, 1)]
