@@ -74,6 +74,12 @@ def test_replace_negative_keeps_zero_and_null(spark):
     assert [r for _, r in out] == [1.0, 0.0, None, 7.0]
 
 
+def test_sanitize_keeps_bytes_of_other_encodings(spark):
+    """Ids made up for the test: Latin-1 bytes, which aren't valid UTF-8, stay as they are."""
+    ids = spark.range(1).select(F.expr("cast(X'4AFC2C31' as string)").alias("raw"))
+    assert ids.select(F.hex(sanitize_id("raw"))).first()[0] == "4AFC2F31"
+
+
 def test_sanitize_keeps_length(spark):
     df = spark.createDataFrame([("a,b,c",), ("ÅÉ, x",)], "raw string")
     got = [r[0] for r in df.select(sanitize_id("raw")).collect()]
