@@ -8,6 +8,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from lifevalue.functions import mbgnbd
@@ -65,6 +66,25 @@ def test_vectors_are_shuffled_once_for_the_comparison(spark, capsys):
     assert capsys.readouterr().out.count("Exchange hashpartitioning(") == 3
 
 
+def test_search_by_components_moves_short_vectors(spark):
+    rng = np.random.default_rng(6)
+
+    def features(n, prefix):
+        rows = [Vectors.sparse(40, sorted(rng.choice(40, 3, replace=False).tolist()), rng.normal(size=3).tolist()) for _ in range(n)]
+        rows[0] = Vectors.dense(rng.normal(size=40))
+        return spark.createDataFrame([(f"{prefix}{i:03d}", v) for i, v in enumerate(rows)], ["customer_id", "features"])
+
+    early, established = features(60, "E"), features(300, "R")
+    e, r, k = matching.pca_project(early, established, 20)
+    projection = matching.pca_fit(early, 20)
+    assert projection.components.shape == (40, k)
+    got = matching.nearest_established(early, established, projection=projection)
+    assert sorted(got.collect()) == sorted(matching.nearest_established(e, r).collect())
+    # Three values and their places instead of twenty components.
+    sent = matching._packed(established, "customer_id", "features").select(F.size("v")).collect()
+    assert sorted(n for n, in sent) == [6] * 299 + [80]
+
+
 def write(spark, source, target, **changed):
     """Copy the extracts, passing those named in ``changed`` through a function."""
     for name in EXTRACTS:
